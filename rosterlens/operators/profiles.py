@@ -207,3 +207,8 @@ def score_whole_days(df: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return (df.withColumn("days", whole_days_since(F.col("last_active_date"), as_of))
             .withColumn("ranking_score", ranking_score(F.col("confidence_score"), F.col("days"),
                                                        F.col("link_count"))))
+
+
+def json_records(df: DataFrame, key: str = "member_id") -> DataFrame:
+    """Each row as one JSON object with every column, NULLs written as null."""
+    return df.select(key, F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("json"))

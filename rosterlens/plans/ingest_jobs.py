@@ -52,3 +52,37 @@ def duplicate_name_groups(spark, tables_dir):
 
 def redelivered_lines(spark, tables_dir):
     return I.redelivered_lines(_lines(spark, tables_dir))
+
+
+def input_contract(spark, tables_dir):
+    """Pre-flight report over the landed profile columns."""
+    from rosterlens.sources.csv_profiles import REQUIRED_COLUMNS, input_contract as report
+    return report(_lines(spark, tables_dir).select(*REQUIRED_COLUMNS))
+
+
+def ingest_profile_files(spark, csv_path: str, out_dir: str) -> dict:
+    """Whole ingest job over landed CSV files: write accepted and rejected lines, report counts.
+
+    ``row_id`` is assigned from (file path, line number), the order of arrival.
+    Accepted profiles are written as Parquet and rejects as JSON with NULL
+    values kept; the returned dict holds the counts report as a row.
+    """
+    import os
+    from pyspark.sql import functions as F
+    from rosterlens.sources.csv_profiles import read_profile_csv
+    from rosterlens.operators.ranking import global_rank
+    lines = read_profile_csv(spark, csv_path)
+    lines = global_rank(lines, [F.col("file_path").asc(), F.col("line_no").asc()], "row_id")
+    lines = lines.withColumn("row_id", F.col("row_id").cast("long"))
+    return write_ingest(lines, out_dir)
+
+
+def write_ingest(lines, out_dir: str) -> dict:
+    """Write accepted profiles (Parquet) and rejects (JSON keeping nulls); return the counts."""
+    import os
+    accepted = I.accepted_profiles(lines)
+    rejects = I.rejected_lines(lines)
+    accepted.write.mode("overwrite").parquet(os.path.join(out_dir, "accepted.parquet"))
+    (rejects.write.mode("overwrite").option("ignoreNullFields", "false")
+     .json(os.path.join(out_dir, "rejects.json")))
+    return I.ingest_counts(lines).first().asDict()
