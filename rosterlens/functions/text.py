@@ -41,14 +41,15 @@ def collapse_ws(col: Column) -> Column:
 def title_case(col: Column) -> Column:
     """Upper-case a letter that follows a non-letter, lower-case other letters.
 
-    The text is cut into alternating runs of letters and non-letters (any
-    script); each letter run gets its first character title-cased and the rest
-    lower-cased, and the runs are joined back. Characters without case pass
-    through unchanged, so the result is idempotent.
+    ``initcap`` starts a word only after a space, so every non-letter (any
+    script) is first followed by a marker space, ``initcap`` runs, and each
+    marker is removed again: the marker always directly follows its
+    non-letter, so the removal pairs up exactly. Characters without case pass
+    through unchanged and the result is idempotent. Everything stays a plain
+    JVM expression inside generated code.
     """
-    runs = F.regexp_extract_all(col, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(
-        F.array_join(F.transform(runs, lambda r: F.initcap(r)), ""))
+    marked = F.regexp_replace(col, r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(marked), r"(\P{L}) ", "$1")
 
 
 def clean_name(col: Column) -> Column:

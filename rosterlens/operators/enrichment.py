@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.replies import decode_reply, fenced_json, scale_confidence
 from rosterlens.functions.text import strip_ws
+from rosterlens.operators.parallel import spread_for_cpu
 
 MAX_ATTEMPTS = 3
 UNKNOWN_REASON = "Failed to parse AI response"
@@ -30,7 +31,7 @@ def decoded_attempts(replies: DataFrame) -> DataFrame:
     trimmed = strip_ws(F.col("content"))
     with_text = replies.select("reply_id", "run_id", "row_id", "attempt", "http_status", "error_text",
                                "latency_ms", trimmed.alias("raw_text"))
-    with_json = with_text.withColumn("json_text", fenced_json(F.col("raw_text")))
+    with_json = spread_for_cpu(with_text).withColumn("json_text", fenced_json(F.col("raw_text")))
     d = with_json.withColumn("d", decode_reply(F.col("json_text")))
     is_200 = F.col("http_status") == 200
     success = is_200 & F.col("raw_text").isNotNull() & F.col("d.decoded") & F.col("d.raw_confidence").isNotNull()
@@ -56,7 +57,7 @@ def extract_fenced_json(replies: DataFrame) -> DataFrame:
 
 
 def parse_responses(replies: DataFrame) -> DataFrame:
-    texts = extract_fenced_json(replies)
+    texts = spread_for_cpu(extract_fenced_json(replies))
     d = texts.select("reply_id", decode_reply(F.col("json_text")).alias("d"))
     ok = F.col("d.decoded")
     return d.select("reply_id", ok.alias("decoded"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import date_shape, parse_active_date, raw_date_text
 from rosterlens.functions.text import clean_name, null_if_missing, strip_ws
+from rosterlens.operators.parallel import spread_for_cpu
 
 PROFILE_COLUMNS = ("member_name", "bio_or_comment", "last_active_date")
 MISSING_NAME = "Missing member name"
@@ -50,7 +51,7 @@ def normalize_dates(lines: DataFrame) -> DataFrame:
 def accepted_profiles(lines: DataFrame) -> DataFrame:
     """Clean profile record for each valid line (one row per line)."""
     valid = rejection_reason(F.col("member_name"), F.col("bio_or_comment")).isNull()
-    return lines.where(valid).select(
+    return spread_for_cpu(lines.where(valid)).select(
         "row_id",
         clean_name(F.col("member_name")).alias("member_name"),
         strip_ws(F.col("bio_or_comment")).alias("bio_or_comment"),
