@@ -50,6 +50,24 @@ def fenced_json(text: Column) -> Column:
             .otherwise(text))
 
 
+def fenced_text(text: str) -> str:
+    """The Python twin of :func:`fenced_json` for workers that decide retries themselves."""
+    t = text.strip()
+    if JSON_FENCE in t:
+        return t.split(JSON_FENCE, 1)[1].split(FENCE)[0].strip()
+    if FENCE in t:
+        return t.split(FENCE)[1].split(FENCE)[0].strip()
+    return t
+
+
+def attempt_succeeds(status, content) -> bool:
+    """Whether one reply is a usable answer: status 200, a JSON object, a usable confidence."""
+    if status != 200 or content is None:
+        return False
+    decoded = decode_one(fenced_text(content))
+    return bool(decoded[1]) and decoded[4] is not None
+
+
 def _number(value):
     """Confidence as a float, or None for null, booleans, text that is no number, NaN."""
     if value is None or isinstance(value, bool):

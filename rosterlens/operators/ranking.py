@@ -36,3 +36,36 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     """The first ``k`` rows in ``order`` with their positions (k is small and fixed)."""
     head = df.orderBy(*order).limit(k)
     return head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_col), *df.columns)
+
+
+def lag_in_order(df: DataFrame, key: str, order: list[str], values: list[str], prefix: str = "prev_") -> DataFrame:
+    """Add the previous row's ``values`` within the same ``key``, following ``order``.
+
+    Equivalent to ``lag`` over a window partitioned by ``key``, without
+    sending all rows of one key to one task: the rows are range-sorted by
+    (key, order), so a key with a large share of the rows spans several
+    balanced partitions. Each partition computes its own lags, and its first
+    row takes the last row of the preceding non-empty partition, read from a
+    table with one row per partition.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    sort_cols = [key, *order]
+    placed = (df.orderBy(*sort_cols)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_seq", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    carried = [key, *values]
+    last = F.max_by(F.struct(*[F.col(c).alias(c) for c in carried]), "_seq")
+    tails = (placed.groupBy("_part").agg(last.alias("_tail"))
+             .select("_part", F.lag("_tail").over(Window.orderBy("_part")).alias("_before")))
+    within = Window.partitionBy("_part").orderBy("_seq")
+    lagged = placed.select("*", *[F.lag(c).over(within).alias(f"_lag_{c}") for c in carried],
+                           F.row_number().over(within).alias("_pos"))
+    joined = lagged.join(F.broadcast(tails), "_part")
+    first = F.col("_pos") == 1
+    prev_key = F.when(first, F.col("_before")[key]).otherwise(F.col(f"_lag_{key}"))
+    same = prev_key == F.col(key)
+    out = [F.when(same, F.when(first, F.col("_before")[c]).otherwise(F.col(f"_lag_{c}"))).alias(prefix + c)
+           for c in values]
+    return joined.select(*df.columns, *out, same.alias("_has_prev")).withColumn(
+        "_has_prev", F.coalesce("_has_prev", F.lit(False)))

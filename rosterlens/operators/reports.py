@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.scoring import whole_days_since
 from rosterlens.functions.timeutil import DEFAULT_AS_OF, utc_date
 from rosterlens.operators import profiles as P
-from rosterlens.operators.ranking import top_k
+from rosterlens.operators.ranking import lag_in_order, top_k
 
 
 def _current_rows(history: DataFrame) -> DataFrame:
@@ -71,31 +71,37 @@ def skill_trend_by_version(links: DataFrame, catalog: DataFrame, ledger: DataFra
 
 
 def _ordered_history(history: DataFrame) -> DataFrame:
-    order = Window.partitionBy("member_id").orderBy("enrichment_version", "persona_id")
-    return history.select("member_id", "persona_type", "confidence_score", "enrichment_version", "persona_id",
-                          F.lag("persona_type").over(order).alias("prev_persona"),
-                          F.row_number().over(order).alias("pos"))
+    """History rows with the previous row's persona of the same member, in version order."""
+    rows = history.select("member_id", "enrichment_version", "persona_id", "persona_type", "confidence_score")
+    return lag_in_order(rows, "member_id", ["enrichment_version", "persona_id"], ["persona_type"])
 
 
 def persona_transitions(history: DataFrame) -> DataFrame:
     """Counts of consecutive (from, to) persona labels per member, over all members."""
-    steps = _ordered_history(history).where(F.col("pos") > 1)
-    return (steps.groupBy(F.col("prev_persona").alias("from_persona"), F.col("persona_type").alias("to_persona"))
+    steps = _ordered_history(history).where(F.col("_has_prev"))
+    return (steps.groupBy(F.col("prev_persona_type").alias("from_persona"), F.col("persona_type").alias("to_persona"))
             .agg(F.count(F.lit(1)).alias("transitions")))
 
 
 def confidence_change_by_member(history: DataFrame) -> DataFrame:
-    """First and latest confidence and label changes for members with two or more rows."""
-    steps = _ordered_history(history)
+    """First and latest confidence and label changes for members with two or more rows.
+
+    Counts and first/last values are plain aggregates with map-side
+    combining; only the label changes need the ordered neighbour.
+    """
     key = F.struct("enrichment_version", "persona_id")
-    return (steps.groupBy("member_id")
+    ends = (history.groupBy("member_id")
             .agg(F.count(F.lit(1)).alias("versions"),
                  F.min_by("confidence_score", key).alias("first_confidence"),
-                 F.max_by("confidence_score", key).alias("last_confidence"),
-                 F.count_if((F.col("pos") > 1) & (F.col("prev_persona") != F.col("persona_type"))).alias("label_changes"))
-            .where(F.col("versions") >= 2)
+                 F.max_by("confidence_score", key).alias("last_confidence"))
+            .where(F.col("versions") >= 2))
+    changes = (_ordered_history(history)
+               .where(F.col("_has_prev") & (F.col("prev_persona_type") != F.col("persona_type")))
+               .groupBy("member_id").agg(F.count(F.lit(1)).alias("label_changes")))
+    return (ends.join(changes, "member_id", "left")
             .select("member_id", "versions", "first_confidence", "last_confidence",
-                    (F.col("last_confidence") - F.col("first_confidence")).alias("delta"), "label_changes"))
+                    (F.col("last_confidence") - F.col("first_confidence")).alias("delta"),
+                    F.coalesce("label_changes", F.lit(0)).cast("long").alias("label_changes")))
 
 
 def persona_as_of_run(roster: DataFrame, history: DataFrame, run_id: int = 10) -> DataFrame:

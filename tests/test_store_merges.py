@@ -68,3 +68,17 @@ def test_global_rank_is_dense_and_ordered(spark):
     got = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in got] == list(range(1, 5001))
     assert [(r.score, r.id) for r in got] == expected
+
+
+def test_lag_in_order_matches_window(spark):
+    from pyspark.sql import Window
+    from rosterlens.operators.ranking import lag_in_order
+    # One hot key with most rows, spread over many partitions.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 13).cast("long").alias("k"),
+        ((F.col("id") * 31) % 997).alias("v"), F.col("id").alias("i"), (F.col("id") % 4).cast("string").alias("lab"))
+    got = lag_in_order(df.repartition(9), "k", ["v", "i"], ["lab"]).select("i", "prev_lab", "_has_prev")
+    w = Window.partitionBy("k").orderBy("v", "i")
+    exp = df.select("i", F.lag("lab").over(w).alias("prev_lab"),
+                    F.lag("i").over(w).isNotNull().alias("_has_prev"))
+    assert sorted(got.collect()) == sorted(exp.collect())
