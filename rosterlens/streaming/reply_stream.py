@@ -1,72 +1,154 @@
 """Settling model attempts as they arrive, with at-least-once delivery.
 
-Attempts arrive as files (oldest first). Each micro-batch appends its
-not-yet-seen attempts (by reply_id, against the attempts kept so far) to an
-attempt table, then emits the (run, row) pairs that became settled (a
-success, or the last allowed attempt) and were not emitted before. When the
-input is exhausted, ``finish`` settles the remaining pairs with what arrived.
-Settling reuses the batch settle job, so the stream and the replay agree.
+A stateful stream keyed by (run_id, row_id) keeps, per pair, the distinct
+replies seen so far (at most one per attempt, three attempts). When an
+attempt succeeds or the last allowed attempt arrives, the pair's attempts
+are handed on once and the state shrinks to a tombstone, so a re-delivered
+reply or a stray later attempt never settles the pair again. Each
+micro-batch settles the pairs handed on with the batch settle aggregate and
+writes them into its own batch folder (overwritten on replay), so every pair
+is emitted exactly once across stops and restarts.
+
+A second query appends every raw reply to an attempt log. At end of input,
+``finish`` settles the pairs that never reached a decision from that log.
+Per micro-batch the work is proportional to the batch, not to the history.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import sys
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
+from rosterlens.functions.replies import attempt_succeeds
 from rosterlens.operators.enrichment import MAX_ATTEMPTS, settle
 from rosterlens.streaming.sinks import read_batches, write_batch_parquet
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REPLY_SCHEMA = StructType([
     StructField("reply_id", LongType()), StructField("run_id", LongType()), StructField("row_id", LongType()),
     StructField("attempt", IntegerType()), StructField("http_status", IntegerType()),
     StructField("error_text", StringType()), StructField("content", StringType()),
     StructField("received_at", TimestampType()), StructField("latency_ms", IntegerType()),
 ])
+STATE_SCHEMA = StructType([StructField("done", BooleanType()), StructField("replies", StringType())])
 OUTCOME_COLUMNS = ("run_id", "row_id", "attempts_used", "outcome", "skills", "persona", "confidence_score")
-
-
-def _outcome_schema(spark):
-    return settle(spark.createDataFrame([], REPLY_SCHEMA)).select(*OUTCOME_COLUMNS).schema
+_FIELDS = REPLY_SCHEMA.fieldNames()
+
+
+def _settle_pair(key, batches, state):
+    """Collect a pair's replies; hand them on once when the pair is settled."""
+    done, kept = False, {}
+    if state.exists:
+        done_flag, stored = state.get
+        done = bool(done_flag)
+        kept = {int(k): v for k, v in json.loads(stored or "{}").items()}
+    for batch in batches:
+        if done:
+            continue
+        for row in batch.itertuples(index=False):
+            rid = int(row.reply_id)
+            if rid in kept or not (1 <= int(row.attempt) <= MAX_ATTEMPTS):
+                continue
+            kept[rid] = _jsonable({f: getattr(row, f) for f in _FIELDS})
+    if done:
+        state.update((True, None))
+        return
+    if _decided(kept.values()):
+        state.update((True, None))
+        yield pd.DataFrame(list(kept.values()), columns=_FIELDS)
+    else:
+        state.update((False, json.dumps({str(k): v for k, v in kept.items()})))
+
+
+def _decided(replies) -> bool:
+    """Settled once attempts 1..k have all arrived and k succeeded, or all allowed attempts arrived.
+
+    Replies may arrive out of attempt order; an early success of a later
+    attempt waits for the attempts before it, which decide first.
+    """
+    by_attempt = {}
+    for r in replies:
+        ok = attempt_succeeds(r["http_status"], r["content"])
+        by_attempt[r["attempt"]] = by_attempt.get(r["attempt"], False) or ok
+    for k in range(1, MAX_ATTEMPTS + 1):
+        if k not in by_attempt:
+            return False
+        if by_attempt[k]:
+            return True
+    return True
+
+
+def _jsonable(row: dict) -> dict:
+    out = {}
+    for k, v in row.items():
+        if v is None or (not isinstance(v, str) and pd.isna(v)):
+            out[k] = None
+        elif k == "received_at":
+            out[k] = pd.Timestamp(v).isoformat()
+        elif isinstance(v, str):
+            out[k] = v
+        else:
+            out[k] = int(v)
+    return out
+
+
+def _restore_types(df: pd.DataFrame) -> pd.DataFrame:
+    df["received_at"] = pd.to_datetime(df["received_at"], format="ISO8601")
+    for c in ("reply_id", "run_id", "row_id", "attempt", "http_status", "latency_ms"):
+        df[c] = pd.to_numeric(df[c]).astype("Int64")
+    return df
+
+
+def _settle_pair_typed(key, batches, state):
+    for frame in _settle_pair(key, batches, state):
+        yield _restore_types(frame)
 
 
 def run_reply_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                      files_per_batch: int = 1):
-    attempts_root = os.path.join(out_dir, "attempts")
+    """Consume every landed reply file so far, then stop (restart later for new files)."""
+    def source():
+        return (spark.readStream.schema(REPLY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+                .option("recursiveFileLookup", "true").parquet(landing_dir))
+
+    log = (source().writeStream.format("parquet").option("path", os.path.join(out_dir, "attempt_log"))
+           .option("checkpointLocation", os.path.join(checkpoint_dir, "attempt_log"))
+           .trigger(availableNow=True).start())
+
+    settled_pairs = source().groupBy("run_id", "row_id").applyInPandasWithState(
+        _settle_pair_typed, REPLY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     emitted_root = os.path.join(out_dir, "settled")
-    out_schema = _outcome_schema(spark)
-    stream = (spark.readStream.schema(REPLY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .option("recursiveFileLookup", "true").parquet(landing_dir))
 
     def commit(batch, batch_id):
-        # Batches before this one only: a replayed batch must not see its own output.
-        seen = read_batches(spark, attempts_root, REPLY_SCHEMA, before=batch_id)
-        fresh = batch.dropDuplicates(["reply_id"]).join(seen.select("reply_id"), "reply_id", "left_anti")
-        write_batch_parquet(fresh, attempts_root, batch_id)
-        everything = read_batches(spark, attempts_root, REPLY_SCHEMA, before=batch_id + 1)
-        touched = fresh.select("run_id", "row_id").distinct()
-        relevant = everything.join(touched, ["run_id", "row_id"], "left_semi")
-        done = settle(relevant).where(F.col("succeeded") | (F.col("attempts_used") >= MAX_ATTEMPTS))
-        before = read_batches(spark, emitted_root, out_schema, before=batch_id)
-        new = done.select(*OUTCOME_COLUMNS).join(before.select("run_id", "row_id"), ["run_id", "row_id"],
-                                                 "left_anti")
-        write_batch_parquet(new, emitted_root, batch_id)
-
-    query = (stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+        write_batch_parquet(settle(batch).select(*OUTCOME_COLUMNS), emitted_root, batch_id)
+
+    main = (settled_pairs.writeStream.outputMode("append").foreachBatch(commit)
+            .option("checkpointLocation", os.path.join(checkpoint_dir, "settle"))
+            .trigger(availableNow=True).start())
+    main.awaitTermination()
+    log.awaitTermination()
+    return main
+
+
+def _outcome_schema(spark):
+    return settle(spark.createDataFrame([], REPLY_SCHEMA)).select(*OUTCOME_COLUMNS).schema
 
 
 def finish(spark: SparkSession, out_dir: str):
-    """At end of input: settle every pair not yet emitted with the attempts that arrived."""
-    attempts = read_batches(spark, os.path.join(out_dir, "attempts"), REPLY_SCHEMA)
+    """At end of input: settle every pair not yet emitted with the replies that arrived."""
+    attempts = spark.read.schema(REPLY_SCHEMA).parquet(os.path.join(out_dir, "attempt_log"))
     emitted = read_batches(spark, os.path.join(out_dir, "settled"), _outcome_schema(spark))
-    rest = settle(attempts).select(*OUTCOME_COLUMNS).join(emitted.select("run_id", "row_id"),
-                                                           ["run_id", "row_id"], "left_anti")
-    rest.write.mode("overwrite").parquet(os.path.join(out_dir, "settled_at_end"))
+    pending = attempts.join(emitted.select("run_id", "row_id"), ["run_id", "row_id"], "left_anti")
+    settle(pending).select(*OUTCOME_COLUMNS).write.mode("overwrite").parquet(os.path.join(out_dir, "settled_at_end"))
 
 
 def settled_outcomes(spark: SparkSession, out_dir: str):

@@ -47,3 +47,32 @@ def test_log_counts_with_late_rows(spark):
     got = {(r.window_start.hour, r.processing_stage): (r.total, r.errors)
            for r in spark.read.parquet(result).collect()}
     assert got == {(10, "ingestion"): (1, 0), (10, "enrichment"): (2, 2), (12, "ingestion"): (1, 1)}
+
+
+def test_reply_stream_out_of_order_and_redelivered(spark):
+    from rosterlens.operators.enrichment import settle
+    from rosterlens.streaming import reply_stream
+    root = tempfile.mkdtemp(prefix="reply-stream-test-")
+    landing, out, ckpt = (os.path.join(root, p) for p in ("landing", "out", "ckpt"))
+    t = dt.datetime(2026, 5, 1)
+    # Made-up replies: pair 1 succeeds on attempt 2 but attempt 2 arrives first;
+    # pair 2 fails three times, last with HTTP 500; pair 3 has one failed attempt.
+    good = '{"skills": ["r"], "persona": "Passive", "confidence_score": 40}'
+    wave1 = [(10, 1, 1, 2, 200, None, good, t, 5), (20, 1, 2, 1, 500, "boom", None, t, 5),
+             (30, 1, 3, 1, None, "timeout", None, t, 5)]
+    wave2 = [(11, 1, 1, 1, 429, "slow down", None, t, 5), (10, 1, 1, 2, 200, None, good, t, 5),
+             (21, 1, 2, 2, 200, None, "nope", t, 5), (22, 1, 2, 3, 500, "boom", None, t, 5),
+             (21, 1, 2, 2, 200, None, "nope", t, 5)]
+    df1 = spark.createDataFrame(wave1, reply_stream.REPLY_SCHEMA)
+    df2 = spark.createDataFrame(wave2, reply_stream.REPLY_SCHEMA)
+    df1.coalesce(1).write.parquet(os.path.join(landing, "w1"))
+    reply_stream.run_reply_stream(spark, landing, out, ckpt)
+    df2.coalesce(1).write.parquet(os.path.join(landing, "w2"))
+    reply_stream.run_reply_stream(spark, landing, out, ckpt)
+    reply_stream.finish(spark, out)
+    got = reply_stream.settled_outcomes(spark, out)
+    exp = settle(df1.unionByName(df2)).select(*reply_stream.OUTCOME_COLUMNS)
+    assert got.count() == 3
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+    assert {r.row_id: (r.attempts_used, r.outcome) for r in got.collect()} == {
+        1: (2, "ok"), 2: (3, "error"), 3: (1, "error")}
