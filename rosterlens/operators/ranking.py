@@ -1,8 +1,8 @@
 """Dense 1..N positions over a total order without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row to one task.
-Here the rows are range-partitioned and sorted by the order columns, cut from
-their lineage in the shared checkpoint folder so the partitioning is fixed,
+Here the rows are range-partitioned and sorted by the order columns, written
+once to the shared checkpoint folder so the partitioning is fixed,
 and each row's position is its partition's offset (a running total over one
 count per partition, a table as small as the partition count) plus its place
 inside the partition.
@@ -13,18 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlens.session import ensure_checkpoint_dir
+from rosterlens.session import materialize
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... following ``order``, which must be a total order."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     columns = df.columns
-    placed = (df.orderBy(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    placed = materialize(df.orderBy(*order)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_seq", F.monotonically_increasing_id()), "rank")
     offsets = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
                .select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off")))
     in_part = F.col("_seq") - F.shiftleft(F.col("_part").cast("long"), 33)
@@ -48,12 +45,10 @@ def lag_in_order(df: DataFrame, key: str, order: list[str], values: list[str], p
     row takes the last row of the preceding non-empty partition, read from a
     table with one row per partition.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     sort_cols = [key, *order]
-    placed = (df.orderBy(*sort_cols)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    placed = materialize(df.orderBy(*sort_cols)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_seq", F.monotonically_increasing_id()), "lag")
     carried = [key, *values]
     last = F.max_by(F.struct(*[F.col(c).alias(c) for c in carried]), "_seq")
     tails = (placed.groupBy("_part").agg(last.alias("_tail"))

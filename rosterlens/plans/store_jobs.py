@@ -17,6 +17,7 @@ from rosterlens.operators import history as H
 from rosterlens.operators import ingest as I
 from rosterlens.operators import prompts as PR
 from rosterlens.operators import reports as R
+from rosterlens.session import materialize
 from rosterlens.sources.store import conform
 from rosterlens.sources.tables import Tables
 
@@ -32,8 +33,10 @@ class RunInputs:
         self.store = {name: spark.read.parquet(path) for name, path in (store_paths or {}).items()}
         self.run_id = int(run_id)
         self.now = naive_utc(now)
-        self.settled_all = E.settle(self.t.model_replies)
-        self.settled = self.settled_all.where(F.col("run_id") == F.lit(self.run_id))
+        # Settled once per run and written to the shared checkpoint folder:
+        # later steps read these results instead of decoding the replies again.
+        run_replies = self.t.model_replies.where(F.col("run_id") == F.lit(self.run_id))
+        self.settled = materialize(E.settle(run_replies), f"settled-run-{self.run_id}")
         accepted = I.accepted_profiles(self.t.profile_rows)
         if run_lines_only:
             accepted = accepted.join(self.settled.select("row_id").distinct(), "row_id", "left_semi")
@@ -51,7 +54,8 @@ class RunInputs:
     @property
     def results(self) -> DataFrame:
         if self._results is None:
-            self._results = H.run_results_by_member(self.settled, self.accepted, self.members)
+            self._results = materialize(H.run_results_by_member(self.settled, self.accepted, self.members),
+                                        f"results-run-{self.run_id}")
         return self._results
 
     @property
