@@ -27,7 +27,7 @@ UNKNOWN_REASON = "Failed to parse AI response"
 
 
 def decoded_attempts(replies: DataFrame) -> DataFrame:
-    """Each recorded reply with its trimmed text, JSON text, decoded fields and verdict."""
+    """Each recorded reply with its trimmed text, JSON text, decoded fields and outcome."""
     trimmed = strip_ws(F.col("content"))
     with_text = replies.select("reply_id", "run_id", "row_id", "attempt", "http_status", "error_text",
                                "latency_ms", trimmed.alias("raw_text"))

@@ -12,8 +12,18 @@ def _lines(spark, tables_dir) -> DataFrame:
     return Tables(spark, tables_dir).profile_rows
 
 
-def ingest_landed_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted, cleaned profile lines (the table the ingest job writes)."""
+def ingest_landed_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted, cleaned profile lines.
+
+    With ``out_dir``, the whole job runs: accepted lines are written as
+    Parquet, rejects as JSON (NULLs kept), and the counts report is logged.
+    """
+    if out_dir:
+        import logging
+        import os
+        counts = write_ingest(_lines(spark, tables_dir), out_dir)
+        logging.getLogger(__name__).info("ingest counts: %s", counts)
+        return spark.read.parquet(os.path.join(out_dir, "accepted.parquet"))
     return I.accepted_profiles(_lines(spark, tables_dir))
 
 
@@ -34,8 +44,12 @@ def clean_profiles(spark, tables_dir, ingested_at="2027-01-01 00:00:00"):
     return I.clean_profiles(_lines(spark, tables_dir), naive_utc(ingested_at))
 
 
-def reject_sink(spark, tables_dir):
-    return I.rejected_lines(_lines(spark, tables_dir))
+def reject_sink(spark, tables_dir, out_path=None):
+    """Rejected lines; with ``out_path`` also written as JSON records keeping NULL values."""
+    rejects = I.rejected_lines(_lines(spark, tables_dir))
+    if out_path:
+        rejects.write.mode("overwrite").option("ignoreNullFields", "false").json(out_path)
+    return rejects
 
 
 def ingest_counts(spark, tables_dir):

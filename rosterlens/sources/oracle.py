@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stated beside the queries it checks.
+"""Expected-result SQL (DuckDB dialect) stated beside the queries it checks.
 
 Each ``.sql`` file in ``rosterlens/operators`` whose name matches a query
 holds SQL over the tables registered as views under their own names; tests

@@ -42,6 +42,7 @@ def test_date_shape_names(spark):
     assert got == ["Y-M-D", "D/M/YY", "missing", "missing", "unparsed", "Mon D YYYY"]
 
 
+# Made-up names for the test, in odd spellings.
 NAME_CASES = [
     ("\t mary-jane   O'NEIL \n", "Mary-Jane O'Neil"), ("x2y McDONALD", "X2Y Mcdonald"),
     ("zoë ros-bekul", "Zoë Ros-Bekul"), ("ÉCOLE", "École"), ("   ", ""), ("guest member", "Guest Member"),
@@ -79,3 +80,18 @@ def test_validation_and_cleaning(spark):
     counts = I.ingest_counts(df).first().asDict()
     assert counts == {"loaded": 6, "accepted": 3, "rejected": 3, "rejected_missing_name": 2,
                       "rejected_missing_bio": 1, "unparsed_dates": 1, "missing_dates": 1}
+
+
+def test_ingest_job_writes_both_outputs(spark, tiny_dir):
+    import json
+    import os
+    import tempfile
+    from rosterlens.plans import ingest_jobs
+    out = tempfile.mkdtemp(prefix="ingest-job-test-")
+    accepted = ingest_jobs.ingest_landed_profiles(spark, tiny_dir, out_dir=out)
+    lines = spark.read.parquet(os.path.join(tiny_dir, "profile_rows.parquet"))
+    rejects = spark.read.text(os.path.join(out, "rejects.json")).collect()
+    assert accepted.count() + len(rejects) == lines.count()
+    record = json.loads(rejects[0].value)
+    assert set(record) == {"row_index", "error", "raw_data"}
+    assert set(record["raw_data"]) == {"member_name", "bio_or_comment", "last_active_date"}

@@ -18,6 +18,7 @@ MEMBERS = ("member_id long, member_name string, bio_or_comment string, last_acti
 
 
 def test_upsert_last_line_wins_and_ids_stay(spark):
+    # Made-up members for the test.
     stored = spark.createDataFrame([(5, "Ann Lee", "old", dt.date(2020, 1, 1), "2020-01-01", NOW1, NOW1),
                                     (9, "Zed", "z", None, "nan", NOW1, NOW1)], MEMBERS)
     batch = spark.createDataFrame([
