@@ -61,8 +61,8 @@ def evaluate(model, held_out: DataFrame) -> DataFrame:
     predicted = predict_personas(model, held_out.withColumnRenamed("persona", "truth"))
     n = predicted.agg(F.count(F.lit(1)).alias("n"),
                       F.avg((F.col("predicted") == F.col("truth")).cast("double")).alias("accuracy"))
-    majority = (held_out.groupBy("persona").count().agg(F.max("count").alias("top")))
-    return n.crossJoin(majority).select("n", "accuracy", (F.col("top") / F.col("n")).alias("majority_share"))
+    top = held_out.groupBy("persona").count().select(F.max("count")).scalar()
+    return n.select("n", "accuracy", (top / F.col("n")).alias("majority_share"))
 
 
 def persona_text_classifier(roster: DataFrame, history: DataFrame, accepted: DataFrame):

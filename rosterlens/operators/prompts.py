@@ -1,9 +1,10 @@
 """Chat messages for the enrichment model, built from a configured prompt version.
 
 The template holds one ``{bio}`` placeholder, and ``{{`` / ``}}`` stand for
-literal braces. The one-row prompt configuration is broadcast to every line
-and the template is split and unescaped with column expressions, so the bio
-is inserted verbatim (its own braces and quotes are never interpreted).
+literal braces. The chosen prompt version's texts are scalar subqueries
+(computed once, handed to every task as values), and the template is split
+and unescaped with column expressions, so the bio is inserted verbatim (its
+own braces and quotes are never interpreted).
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ def _unescape_braces(part: Column) -> Column:
 
 def render_prompts(accepted: DataFrame, prompt_versions: DataFrame, prompt_version: str = "v1.0") -> DataFrame:
     """Two messages (system, user) per accepted line for the chosen prompt version."""
-    config = prompt_versions.where(F.col("prompt_version") == F.lit(prompt_version)).select(
-        "system_context", F.split(F.col("enrichment_prompt"), r"\{bio\}", 2).alias("_parts")).limit(1)
-    user = F.concat(_unescape_braces(F.col("_parts")[0]), F.col("bio_or_comment"),
-                    F.coalesce(_unescape_braces(F.col("_parts")[1]), F.lit("")))
+    chosen = prompt_versions.where(F.col("prompt_version") == F.lit(prompt_version))
+    system = chosen.select(F.max("system_context")).scalar()
+    parts = chosen.select(F.max(F.split(F.col("enrichment_prompt"), r"\{bio\}", 2))).scalar()
+    user = F.concat(_unescape_braces(parts[0]), F.col("bio_or_comment"),
+                    F.coalesce(_unescape_braces(parts[1]), F.lit("")))
     messages = F.array(
-        F.struct(F.lit("system").alias("role"), F.col("system_context").alias("content")),
+        F.struct(F.lit("system").alias("role"), system.alias("content")),
         F.struct(F.lit("user").alias("role"), user.alias("content")))
-    return (accepted.select("row_id", "bio_or_comment").crossJoin(F.broadcast(config))
-            .select("row_id", messages.alias("messages")))
+    return accepted.where(system.isNotNull()).select("row_id", messages.alias("messages"))

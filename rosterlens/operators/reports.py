@@ -53,13 +53,18 @@ def top_skills(links: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
 
 
 def statistics(roster: DataFrame, history: DataFrame, links: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row bundling the member total, persona map, mean confidence and top-skill map."""
-    dist = persona_distribution(history).agg(
-        F.map_from_entries(F.collect_list(F.struct("persona_type", "member_count"))).alias("persona_distribution"))
-    tops = top_skills(links, catalog).agg(
-        F.map_from_entries(F.collect_list(F.struct("skill_name", "link_count"))).alias("top_skills"))
-    return (total_members(roster).crossJoin(dist).crossJoin(average_confidence(history)).crossJoin(tops)
-            .select("total_members", "persona_distribution", "average_confidence", "top_skills"))
+    """One row bundling the member total, persona map, mean confidence and top-skill map.
+
+    The persona map holds one entry per label and the skill map ten entries,
+    so both are small by construction; each part is a scalar subquery.
+    """
+    dist = persona_distribution(history).select(
+        F.map_from_entries(F.collect_list(F.struct("persona_type", "member_count")))).scalar()
+    mean = average_confidence(history).select("average_confidence").scalar()
+    tops = top_skills(links, catalog).select(
+        F.map_from_entries(F.collect_list(F.struct("skill_name", "link_count")))).scalar()
+    return total_members(roster).select("total_members", dist.alias("persona_distribution"),
+                                        mean.alias("average_confidence"), tops.alias("top_skills"))
 
 
 def skill_trend_by_version(links: DataFrame, catalog: DataFrame, ledger: DataFrame) -> DataFrame:

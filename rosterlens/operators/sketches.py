@@ -37,10 +37,8 @@ def approx_top_skills(links: DataFrame, catalog: DataFrame, support: float = 0.0
     """
     counts = P.linked_skill_names(links, catalog).groupBy("skill_name").agg(
         F.count(F.lit(1)).alias("link_count"))
-    total = counts.agg(F.sum("link_count").alias("_n"))
-    return (counts.crossJoin(total)
-            .where(F.col("link_count") >= F.lit(float(support)) * F.col("_n"))
-            .select("skill_name", "link_count"))
+    total = counts.select(F.sum("link_count")).scalar()
+    return counts.where(F.col("link_count") >= F.lit(float(support)) * total).select("skill_name", "link_count")
 
 
 def reply_latency_percentiles(replies: DataFrame, accuracy: int = 10000) -> DataFrame:

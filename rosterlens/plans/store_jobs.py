@@ -209,8 +209,8 @@ def store_roundtrip(spark, tables_dir, store_dir=None):
         write_store_table(original, store_dir, name)
         back = read_store_table(spark, store_dir, name)
         diff = back.exceptAll(original).unionByName(original.exceptAll(back))
-        stats = back.agg(F.count(F.lit(1)).alias("row_count")).crossJoin(
-            diff.agg((F.count(F.lit(1)) == 0).alias("equal")))
+        stats = back.agg(F.count(F.lit(1)).alias("row_count")).select(
+            "row_count", (diff.select(F.count(F.lit(1))).scalar() == 0).alias("equal"))
         parts.append(stats.select(F.lit(name).alias("table_name"), "row_count", "equal"))
     return reduce(DataFrame.unionByName, parts)
 

@@ -83,3 +83,17 @@ def test_lag_in_order_matches_window(spark):
     exp = df.select("i", F.lag("lab").over(w).alias("prev_lab"),
                     F.lag("i").over(w).isNotNull().alias("_has_prev"))
     assert sorted(got.collect()) == sorted(exp.collect())
+
+
+def test_store_round_trip_and_empty_store(spark, tiny_dir):
+    import tempfile
+    from rosterlens.plans.store_jobs import store_roundtrip
+    from rosterlens.sources.store import STORE_SCHEMAS, create_empty_store, read_store_table
+    report = {r.table_name: (r.row_count, r.equal) for r in store_roundtrip(spark, tiny_dir).collect()}
+    assert set(report) == set(STORE_SCHEMAS) and all(eq for _, eq in report.values())
+    assert report["run_ledger"][0] == 30
+    empty = tempfile.mkdtemp(prefix="empty-store-test-")
+    create_empty_store(spark, empty)
+    for name, schema in STORE_SCHEMAS.items():
+        df = read_store_table(spark, empty, name)
+        assert df.count() == 0 and df.schema.fieldNames() == schema.fieldNames()
