@@ -28,18 +28,22 @@ def ingest_landed_profiles(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def validate_split(spark, tables_dir):
+    """Every landed line with its rejection reason, NULL when valid."""
     return I.validate_split(_lines(spark, tables_dir))
 
 
 def normalize_names(spark, tables_dir):
+    """Canonical name for every line with a name present."""
     return I.normalize_names(_lines(spark, tables_dir))
 
 
 def normalize_dates(spark, tables_dir):
+    """Parsed activity date and raw date text for every line."""
     return I.normalize_dates(_lines(spark, tables_dir))
 
 
 def clean_profiles(spark, tables_dir, ingested_at="2027-01-01 00:00:00"):
+    """Clean profile record per valid line, stamped with the ingestion time and status."""
     from rosterlens.functions.timeutil import naive_utc
     return I.clean_profiles(_lines(spark, tables_dir), naive_utc(ingested_at))
 
@@ -53,18 +57,22 @@ def reject_sink(spark, tables_dir, out_path=None):
 
 
 def ingest_counts(spark, tables_dir):
+    """Loaded, accepted and rejected lines, by reason, with date problems."""
     return I.ingest_counts(_lines(spark, tables_dir))
 
 
 def date_shape_profile(spark, tables_dir):
+    """Lines per accepted date shape, missing or unparsed, with date ranges."""
     return I.date_shape_profile(_lines(spark, tables_dir))
 
 
 def duplicate_name_groups(spark, tables_dir):
+    """Clean names carried by several accepted lines, with their raw spellings."""
     return I.duplicate_name_groups(_lines(spark, tables_dir))
 
 
 def redelivered_lines(spark, tables_dir):
+    """Groups of lines delivered more than once with identical raw values."""
     return I.redelivered_lines(_lines(spark, tables_dir))
 
 

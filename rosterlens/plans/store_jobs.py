@@ -87,21 +87,25 @@ class RunInputs:
 
 
 def upsert_members(spark, tables_dir, now=DEFAULT_NOW):
+    """Members after merging the accepted lines by clean name (last line wins, ids kept)."""
     t = Tables(spark, tables_dir)
     return H.upsert_members(t.member_roster, I.accepted_profiles(t.profile_rows), naive_utc(now))
 
 
 def skill_dimension(spark, tables_dir, now=DEFAULT_NOW):
+    """The skill catalog with new clean skill names added in order of first appearance."""
     t = Tables(spark, tables_dir)
     skills = E.normalize_skills(E.settle(t.model_replies))
     return H.skill_dimension(t.skill_catalog, skills, naive_utc(now))
 
 
 def persona_history_append(spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW):
+    """Persona history after appending one run (type-2: the latest row is current)."""
     return RunInputs(spark, tables_dir, run_id, now).personas()
 
 
 def member_skill_bridge(spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW):
+    """Link table after recording one run's skills per member and version."""
     return RunInputs(spark, tables_dir, run_id, now).links()
 
 
@@ -112,6 +116,7 @@ def processing_log_append(spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW
 
 
 def run_ledger_update(spark, tables_dir):
+    """Each replayed run closed with its enriched and failed counts and a note."""
     t = Tables(spark, tables_dir)
     return H.run_ledger_update(E.settle(t.model_replies), t.run_ledger)
 
@@ -125,6 +130,7 @@ def enrich_batch(spark, tables_dir, run_id=DEFAULT_RUN):
 
 
 def render_prompts(spark, tables_dir, prompt_version="v1.0"):
+    """The system and user chat messages for each valid line from a prompt version."""
     t = Tables(spark, tables_dir)
     return PR.render_prompts(I.accepted_profiles(t.profile_rows), t.prompt_versions, prompt_version)
 
