@@ -95,3 +95,24 @@ def test_ingest_job_writes_both_outputs(spark, tiny_dir):
     record = json.loads(rejects[0].value)
     assert set(record) == {"row_index", "error", "raw_data"}
     assert set(record["raw_data"]) == {"member_name", "bio_or_comment", "last_active_date"}
+
+
+def test_csv_files_ingest_job(spark):
+    import os
+    import tempfile
+    from rosterlens.plans import ingest_jobs
+    from rosterlens.sources.csv_profiles import read_profile_csv, write_profile_csv
+    root = tempfile.mkdtemp(prefix="csv-job-test-")
+    # Made-up profile lines with commas, quotes, line breaks and missing tokens.
+    rows = [("  Ann  LEE", 'Says "hi", often\nand more', "2024-06-12"), ("NA", "x", ""),
+            ("bo", "None", "12/05/24"), ("cy", "", "N/A"), ("dee", "  padded  ", " Jan 7 2024 ")]
+    df = spark.createDataFrame(rows, "member_name string, bio_or_comment string, last_active_date string")
+    write_profile_csv(df.coalesce(1), os.path.join(root, "landed"))
+    read = read_profile_csv(spark, os.path.join(root, "landed")).orderBy("line_no").collect()
+    assert [r.member_name for r in read] == ["  Ann  LEE", None, "bo", "cy", "dee"]
+    assert read[0].bio_or_comment == 'Says "hi", often\nand more' and read[3].bio_or_comment is None
+    counts = ingest_jobs.ingest_profile_files(spark, os.path.join(root, "landed"), os.path.join(root, "out"))
+    assert (counts["loaded"], counts["accepted"], counts["rejected"]) == (5, 2, 3)
+    accepted = spark.read.parquet(os.path.join(root, "out", "accepted.parquet")).orderBy("row_id").collect()
+    assert [(r.row_id, r.member_name, r.bio_or_comment) for r in accepted] == [
+        (1, "Ann Lee", 'Says "hi", often\nand more'), (5, "Dee", "padded")]
