@@ -19,6 +19,9 @@ from rosterlens.session import materialize
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... following ``order``, which must be a total order."""
     columns = df.columns
+    # The range partitioner samples its input before sorting it; reading the
+    # input from files keeps that sample from recomputing the upstream plan.
+    df = materialize(df, "rank-input")
     placed = materialize(df.orderBy(*order)
                          .withColumn("_part", F.spark_partition_id())
                          .withColumn("_seq", F.monotonically_increasing_id()), "rank")

@@ -178,3 +178,35 @@ def skill_cooccurrence(links: DataFrame, catalog: DataFrame) -> DataFrame:
             lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b"))))),
         lambda p: p.isNotNull())).alias("p"))
     return pairs.groupBy("p.skill_a", "p.skill_b").agg(F.count(F.lit(1)).alias("members"))
+
+
+def skill_supply_demand(roster: DataFrame, history: DataFrame, links: DataFrame, catalog: DataFrame,
+                        min_confidence: float = 0.6) -> DataFrame:
+    """Per skill: mentors who could teach it, members needing guidance who hold it, and the ratio.
+
+    Mentors are current Mentor Material at or above ``min_confidence``;
+    mentees are current Needs Guidance. Skills are distinct per member (any
+    version). A ratio below 1 marks a skill where mentors are scarce.
+    """
+    current = P.current_profiles(roster, history).select("member_id", "persona_type", "confidence_score")
+    mentor = (F.col("persona_type") == "Mentor Material") & (F.col("confidence_score") >= F.lit(float(min_confidence)))
+    mentee = F.col("persona_type") == "Needs Guidance"
+    held = P.linked_skill_names(links, catalog).select("member_id", "skill_name").distinct()
+    counts = (held.join(current, "member_id")
+              .groupBy("skill_name")
+              .agg(F.count_if(mentor).alias("mentors"), F.count_if(mentee).alias("mentees"))
+              .where((F.col("mentors") > 0) | (F.col("mentees") > 0)))
+    return counts.select("skill_name", "mentors", "mentees",
+                         F.when(F.col("mentees") > 0, F.col("mentors") / F.col("mentees")).alias("mentors_per_mentee"))
+
+
+def current_personas_by_prompt(history: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Current persona rows per (prompt version, model, label) of the run that wrote them.
+
+    Shows how much of the store still rests on an old prompt or model, so a
+    prompt change can be followed by re-enriching exactly those members.
+    """
+    runs = ledger.select(F.col("run_id").alias("enrichment_version"), "prompt_version", "model_name")
+    return (history.where(F.col("is_current")).join(runs, "enrichment_version", "left")
+            .groupBy("prompt_version", "model_name", "persona_type")
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("confidence_score").alias("avg_confidence")))

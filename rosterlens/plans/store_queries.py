@@ -275,3 +275,15 @@ def approx_top_skills(spark, tables_dir):
 def reply_latency_percentiles(spark, tables_dir):
     """Approximate p50/p95/p99 model latency per run."""
     return K.reply_latency_percentiles(Tables(spark, tables_dir).model_replies)
+
+
+def skill_supply_demand(spark, tables_dir, min_confidence=0.6):
+    """Per skill: confident mentors holding it versus members needing guidance holding it."""
+    roster, history, links, catalog = _store(spark, tables_dir)
+    return R.skill_supply_demand(roster, history, links, catalog, min_confidence)
+
+
+def current_personas_by_prompt(spark, tables_dir):
+    """Current persona rows per prompt version, model and label of the run that wrote them."""
+    t = Tables(spark, tables_dir)
+    return R.current_personas_by_prompt(t.persona_history, t.run_ledger)
