@@ -287,3 +287,22 @@ def current_personas_by_prompt(spark, tables_dir):
     """Current persona rows per prompt version, model and label of the run that wrote them."""
     t = Tables(spark, tables_dir)
     return R.current_personas_by_prompt(t.persona_history, t.run_ledger)
+
+
+def enforce_persona_integrity(spark, tables_dir, out_dir=None, mode="quarantine"):
+    """Apply the persona-history rule before publishing the store.
+
+    ``mode='fail'`` raises when any member breaks the rule; ``'quarantine'``
+    writes the history of passing members and of violating members to two
+    tables under ``out_dir`` and returns the violations report.
+    """
+    import os
+    t = Tables(spark, tables_dir)
+    if mode == "fail":
+        A.assert_persona_integrity(t.member_roster, t.persona_history)
+        return A.current_persona_integrity(t.member_roster, t.persona_history)
+    clean, held_back = A.quarantine_invalid_personas(t.member_roster, t.persona_history)
+    if out_dir:
+        clean.write.mode("overwrite").parquet(os.path.join(out_dir, "persona_history.parquet"))
+        held_back.write.mode("overwrite").parquet(os.path.join(out_dir, "persona_history_quarantine.parquet"))
+    return A.current_persona_integrity(t.member_roster, t.persona_history)

@@ -97,3 +97,24 @@ def test_store_round_trip_and_empty_store(spark, tiny_dir):
     for name, schema in STORE_SCHEMAS.items():
         df = read_store_table(spark, empty, name)
         assert df.count() == 0 and df.schema.fieldNames() == schema.fieldNames()
+
+
+def test_persona_integrity_fail_and_quarantine(spark, tiny_dir):
+    import os
+    import tempfile
+    import pytest
+    from rosterlens.operators.audit import IntegrityError
+    from rosterlens.plans.store_queries import enforce_persona_integrity
+    report = enforce_persona_integrity(spark, tiny_dir, tempfile.mkdtemp(prefix="quarantine-test-"))
+    bad = {r.member_id for r in report.collect()}
+    if bad:
+        with pytest.raises(IntegrityError):
+            enforce_persona_integrity(spark, tiny_dir, mode="fail")
+    out = tempfile.mkdtemp(prefix="quarantine-test-")
+    enforce_persona_integrity(spark, tiny_dir, out)
+    held = spark.read.parquet(os.path.join(out, "persona_history_quarantine.parquet"))
+    kept = spark.read.parquet(os.path.join(out, "persona_history.parquet"))
+    assert {r.member_id for r in held.select("member_id").distinct().collect()} == bad
+    assert kept.join(held.select("member_id").distinct(), "member_id", "left_semi").count() == 0
+    total = spark.read.parquet(os.path.join(tiny_dir, "persona_history.parquet")).count()
+    assert kept.count() + held.count() == total
