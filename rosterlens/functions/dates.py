@@ -47,12 +47,12 @@ def _month_number(name: Column) -> Column:
 
 def _shape_date(text: Column, pattern: str, groups, two_digit_year: bool, month_name: bool) -> Column:
     y_idx, m_idx, d_idx = groups
-    year = F.regexp_extract(text, pattern, y_idx).cast("int")
+    year = F.regexp_extract(text, pattern, y_idx).try_cast("int")
     if two_digit_year:
         year = F.when(year >= 69, year + 1900).otherwise(year + 2000)
     raw_month = F.regexp_extract(text, pattern, m_idx)
-    month = _month_number(raw_month) if month_name else raw_month.cast("int")
-    day = F.trim(F.regexp_extract(text, pattern, d_idx)).cast("int")
+    month = _month_number(raw_month) if month_name else raw_month.try_cast("int")
+    day = F.trim(F.regexp_extract(text, pattern, d_idx)).try_cast("int")
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
     return F.when(text.rlike(pattern) & (year >= 1),
                   F.try_to_date(iso, "yyyy-MM-dd"))

@@ -30,5 +30,10 @@ def utc_date(instant) -> date:
 
 
 def naive_utc(instant) -> datetime:
-    """The UTC wall-clock value, as Spark expects for a TIMESTAMP literal in a UTC session."""
+    """The UTC wall-clock value without a zone."""
     return to_utc(instant).replace(tzinfo=None)
+
+
+def instant(value) -> datetime:
+    """A timezone-aware UTC datetime; as a Spark literal it is the same instant in any session zone."""
+    return to_utc(value)

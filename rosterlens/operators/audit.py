@@ -76,7 +76,8 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
 
 def processing_error_rate_daily(log: DataFrame) -> DataFrame:
     """Log rows, errors, error share and member-less rows per UTC day and stage."""
-    day = F.to_date(F.col("logged_at")).alias("log_day")
+    # The UTC calendar day, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("logged_at") / 86400).cast("int")).alias("log_day")
     return (log.groupBy(day, "processing_stage")
             .agg(F.count(F.lit(1)).alias("total"),
                  F.count_if(F.col("status") == "error").alias("errors"),

@@ -44,8 +44,8 @@ def normalize_dates(spark, tables_dir):
 
 def clean_profiles(spark, tables_dir, ingested_at="2027-01-01 00:00:00"):
     """Clean profile record per valid line, stamped with the ingestion time and status."""
-    from rosterlens.functions.timeutil import naive_utc
-    return I.clean_profiles(_lines(spark, tables_dir), naive_utc(ingested_at))
+    from rosterlens.functions.timeutil import instant
+    return I.clean_profiles(_lines(spark, tables_dir), instant(ingested_at))
 
 
 def reject_sink(spark, tables_dir, out_path=None):

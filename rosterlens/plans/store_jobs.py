@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.timeutil import DEFAULT_NOW, naive_utc
+from rosterlens.functions.timeutil import DEFAULT_NOW, instant
 from rosterlens.operators import enrichment as E
 from rosterlens.operators import history as H
 from rosterlens.operators import ingest as I
@@ -32,7 +32,7 @@ class RunInputs:
         self.t = Tables(spark, tables_dir)
         self.store = {name: spark.read.parquet(path) for name, path in (store_paths or {}).items()}
         self.run_id = int(run_id)
-        self.now = naive_utc(now)
+        self.now = instant(now)
         # Settled once per run and written to the shared checkpoint folder:
         # later steps read these results instead of decoding the replies again.
         run_replies = self.t.model_replies.where(F.col("run_id") == F.lit(self.run_id))
@@ -89,14 +89,14 @@ class RunInputs:
 def upsert_members(spark, tables_dir, now=DEFAULT_NOW):
     """Members after merging the accepted lines by clean name (last line wins, ids kept)."""
     t = Tables(spark, tables_dir)
-    return H.upsert_members(t.member_roster, I.accepted_profiles(t.profile_rows), naive_utc(now))
+    return H.upsert_members(t.member_roster, I.accepted_profiles(t.profile_rows), instant(now))
 
 
 def skill_dimension(spark, tables_dir, now=DEFAULT_NOW):
     """The skill catalog with new clean skill names added in order of first appearance."""
     t = Tables(spark, tables_dir)
     skills = E.normalize_skills(E.settle(t.model_replies))
-    return H.skill_dimension(t.skill_catalog, skills, naive_utc(now))
+    return H.skill_dimension(t.skill_catalog, skills, instant(now))
 
 
 def persona_history_append(spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW):
