@@ -28,16 +28,20 @@ class RunInputs:
     """The shared intermediate results of merging one run, built lazily once."""
 
     def __init__(self, spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW, store_paths=None,
-                 run_lines_only=False):
+                 run_lines_only=False, accepted=None, settled=None):
         self.t = Tables(spark, tables_dir)
         self.store = {name: spark.read.parquet(path) for name, path in (store_paths or {}).items()}
         self.run_id = int(run_id)
         self.now = instant(now)
         # Settled once per run and written to the shared checkpoint folder:
         # later steps read these results instead of decoding the replies again.
-        run_replies = self.t.model_replies.where(F.col("run_id") == F.lit(self.run_id))
-        self.settled = materialize(E.settle(run_replies), f"settled-run-{self.run_id}")
-        accepted = I.accepted_profiles(self.t.profile_rows)
+        if settled is None:
+            run_replies = self.t.model_replies.where(F.col("run_id") == F.lit(self.run_id))
+            self.settled = materialize(E.settle(run_replies), f"settled-run-{self.run_id}")
+        else:
+            self.settled = settled.where(F.col("run_id") == F.lit(self.run_id))
+        if accepted is None:
+            accepted = I.accepted_profiles(self.t.profile_rows)
         if run_lines_only:
             accepted = accepted.join(self.settled.select("row_id").distinct(), "row_id", "left_semi")
         self.accepted = accepted
@@ -159,7 +163,7 @@ def run_summary(spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW):
 
 
 def write_run(spark, tables_dir, out_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW, store_paths=None,
-              run_lines_only=False) -> dict[str, str]:
+              run_lines_only=False, accepted=None, settled=None) -> dict[str, str]:
     """Write the run's new store tables under ``out_dir``, restartably.
 
     Tables are written one by one as complete Parquet datasets; a table whose
@@ -167,7 +171,7 @@ def write_run(spark, tables_dir, out_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW, s
     written again, so a restarted run resumes after the last finished table.
     The ledger goes last, so a run is only closed once its data is in place.
     """
-    run = RunInputs(spark, tables_dir, run_id, now, store_paths, run_lines_only)
+    run = RunInputs(spark, tables_dir, run_id, now, store_paths, run_lines_only, accepted, settled)
     plan = (("member_roster", lambda: run.members), ("skill_catalog", lambda: run.catalog),
             ("persona_history", run.personas), ("member_skill_links", run.links),
             ("processing_log", run.log), ("run_ledger", run.ledger))
@@ -284,8 +288,15 @@ def rebuild_store_from_runs(spark, tables_dir, now=DEFAULT_NOW, out_dir=None):
     base = out_dir or scratch_path(spark, "rebuild")
     replies = Tables(spark, tables_dir).model_replies
     run_ids = sorted(r["run_id"] for r in replies.select("run_id").distinct().collect())
+    # Lines are cleaned and replies settled once for all runs; the settled
+    # results are stored by run so each run reads only its own partition.
+    accepted = materialize(I.accepted_profiles(Tables(spark, tables_dir).profile_rows), "accepted")
+    settled_path = os.path.join(base, "settled")
+    E.settle(replies).write.partitionBy("run_id").parquet(settled_path)
+    settled = spark.read.parquet(settled_path)
     current = {name: os.path.join(tables_dir, f"{name}.parquet") for name in STORE_SCHEMAS}
     for rid in run_ids:
         out = os.path.join(base, f"run-{rid}")
-        current = write_run(spark, tables_dir, out, rid, now, store_paths=current, run_lines_only=True)
+        current = write_run(spark, tables_dir, out, rid, now, store_paths=current, run_lines_only=True,
+                            accepted=accepted, settled=settled)
     return _table_counts(spark, current)

@@ -118,3 +118,40 @@ def test_persona_integrity_fail_and_quarantine(spark, tiny_dir):
     assert kept.join(held.select("member_id").distinct(), "member_id", "left_semi").count() == 0
     total = spark.read.parquet(os.path.join(tiny_dir, "persona_history.parquet")).count()
     assert kept.count() + held.count() == total
+
+
+def test_log_ids_new_and_increasing(spark):
+    log = spark.createDataFrame([(7, 1, "a", "ingestion", "success", None, NOW1)],
+                                "log_id long, member_id long, member_name string, processing_stage string, "
+                                "status string, error_message string, logged_at timestamp")
+    results = spark.createDataFrame(
+        [(30, 1, "a", "ok", "P"), (12, 2, "b", "invalid", None), (20, 3, "c", "error", "Error")],
+        "row_id long, member_id long, member_name string, outcome string, persona string")
+    out = H.processing_log_append(log, results, NOW2).collect()
+    new = sorted((r.log_id, r.member_name, r.processing_stage, r.status) for r in out if r.log_id != 7)
+    assert len({r.log_id for r in out}) == 7 and min(r[0] for r in new) > 7
+    assert [(n, s) for _, n, s, _ in new] == [("b", "ingestion"), ("b", "enrichment"), ("c", "ingestion"),
+                                             ("c", "enrichment"), ("a", "ingestion"), ("a", "enrichment")]
+    assert [st for _, n, s, st in new if s == "enrichment"] == ["error", "success", "success"]
+
+
+def test_rebuild_keeps_store_invariants(spark, tiny_dir):
+    import os
+    import tempfile
+    from rosterlens.plans.store_jobs import rebuild_store_from_runs
+    out = tempfile.mkdtemp(prefix="rebuild-test-")
+    counts = {r.table_name: r.row_count for r in rebuild_store_from_runs(spark, tiny_dir, out_dir=out).collect()}
+    last = sorted(d for d in os.listdir(out) if d.startswith("run-"))[-1]
+    def read(name):
+        return spark.read.parquet(os.path.join(out, last, f"{name}.parquet"))
+    personas, links, members, ledger = (read("persona_history"), read("member_skill_links"),
+                                        read("member_roster"), read("run_ledger"))
+    assert personas.select("persona_id").distinct().count() == counts["persona_history"]
+    assert links.select("member_id", "skill_id", "enrichment_version").distinct().count() == counts["member_skill_links"]
+    assert members.select("member_name").distinct().count() == counts["member_roster"]
+    replayed = personas.where(F.col("enrichment_version") >= 21)
+    touched = replayed.select("member_id").distinct()
+    current = personas.join(touched, "member_id", "left_semi").where("is_current").groupBy("member_id").count()
+    assert current.where(F.col("count") != 1).count() == 0 and current.count() == touched.count()
+    closed = ledger.where(F.col("run_id") >= 22).select("status", "notes").collect()
+    assert closed and all(r.status == "completed" and r.notes.startswith("Enriched: ") for r in closed)
