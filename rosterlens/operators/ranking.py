@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from rosterlens.session import materialize
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Add ``rank_col`` = 1, 2, ... following ``order``, which must be a total order."""
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
+                stage_input: bool = False) -> DataFrame:
+    """Add ``rank_col`` = 1, 2, ... following ``order``, which must be a total order.
+
+    The range partitioner samples its input before sorting it, which runs the
+    upstream plan once more; ``stage_input`` writes the input first so an
+    expensive upstream (cleaning, joins of a whole run) is computed once.
+    """
     columns = df.columns
-    # The range partitioner samples its input before sorting it; reading the
-    # input from files keeps that sample from recomputing the upstream plan.
-    df = materialize(df, "rank-input")
+    if stage_input:
+        df = materialize(df, "rank-input")
     placed = materialize(df.orderBy(*order)
                          .withColumn("_part", F.spark_partition_id())
                          .withColumn("_seq", F.monotonically_increasing_id()), "rank")
