@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from rosterlens.operators import ingest as I
-from rosterlens.streaming.sinks import read_batches, write_batch_json, write_batch_parquet
+from rosterlens.streaming.sinks import read_batches, trigger_options, write_batch_json, write_batch_parquet
 
 LANDED_SCHEMA = StructType([
     StructField("row_id", LongType()), StructField("line_no", LongType()),
@@ -25,7 +25,8 @@ LANDED_SCHEMA = StructType([
 
 
 def run_profile_ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                              files_per_batch: int = 1):
+                              files_per_batch: int = 1, available_now: bool = True,
+                              interval: str = "1 minute"):
     """Process every file landed so far, then stop (restart later to pick up new files)."""
     stream = (spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true").parquet(landing_dir))
@@ -35,8 +36,9 @@ def run_profile_ingest_stream(spark: SparkSession, landing_dir: str, out_dir: st
         write_batch_json(I.rejected_lines(batch), os.path.join(out_dir, "rejects"), batch_id)
 
     query = (stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+             .trigger(**trigger_options(available_now, interval)).start())
+    if available_now:
+        query.awaitTermination()
     return query
 
 

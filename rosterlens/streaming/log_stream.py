@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from rosterlens.streaming.sinks import trigger_options
+
 LOG_SCHEMA = StructType([
     StructField("log_id", LongType()), StructField("member_id", LongType()),
     StructField("member_name", StringType()), StructField("processing_stage", StringType()),
@@ -22,7 +24,7 @@ LOG_SCHEMA = StructType([
 
 
 def run_log_error_stream(spark: SparkSession, landing_dir: str, result_path: str, checkpoint_dir: str,
-                         files_per_batch: int = 1):
+                         files_per_batch: int = 1, available_now: bool = True, interval: str = "1 minute"):
     stream = (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true").parquet(landing_dir))
     counts = (stream.groupBy(F.window("logged_at", "1 hour").alias("w"), "processing_stage")
@@ -33,6 +35,7 @@ def run_log_error_stream(spark: SparkSession, landing_dir: str, result_path: str
          .write.mode("overwrite").parquet(result_path))
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(commit)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    query.awaitTermination()
+             .option("checkpointLocation", checkpoint_dir).trigger(**trigger_options(available_now, interval)).start())
+    if available_now:
+        query.awaitTermination()
     return query

@@ -29,7 +29,7 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
 
 from rosterlens.functions.replies import attempt_succeeds
 from rosterlens.operators.enrichment import MAX_ATTEMPTS, settle
-from rosterlens.streaming.sinks import read_batches, write_batch_parquet
+from rosterlens.streaming.sinks import read_batches, trigger_options, write_batch_parquet
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -114,15 +114,18 @@ def _settle_pair_typed(key, batches, state):
 
 
 def run_reply_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                     files_per_batch: int = 1):
-    """Consume every landed reply file so far, then stop (restart later for new files)."""
+                     files_per_batch: int = 1, available_now: bool = True, interval: str = "1 minute"):
+    """Consume every landed reply file so far, then stop; or keep running every ``interval``.
+
+    Returns the settling query (the attempt-log query runs alongside it).
+    """
     def source():
         return (spark.readStream.schema(REPLY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
                 .option("recursiveFileLookup", "true").parquet(landing_dir))
 
     log = (source().writeStream.format("parquet").option("path", os.path.join(out_dir, "attempt_log"))
            .option("checkpointLocation", os.path.join(checkpoint_dir, "attempt_log"))
-           .trigger(availableNow=True).start())
+           .trigger(**trigger_options(available_now, interval)).start())
 
     settled_pairs = source().groupBy("run_id", "row_id").applyInPandasWithState(
         _settle_pair_typed, REPLY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
@@ -133,9 +136,10 @@ def run_reply_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkp
 
     main = (settled_pairs.writeStream.outputMode("append").foreachBatch(commit)
             .option("checkpointLocation", os.path.join(checkpoint_dir, "settle"))
-            .trigger(availableNow=True).start())
-    main.awaitTermination()
-    log.awaitTermination()
+            .trigger(**trigger_options(available_now, interval)).start())
+    if available_now:
+        main.awaitTermination()
+        log.awaitTermination()
     return main
 
 

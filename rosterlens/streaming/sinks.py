@@ -33,3 +33,8 @@ def read_batches(spark, root: str, schema, before: int | None = None) -> DataFra
     if before is not None:
         df = df.where(F.col("batch_id") < F.lit(before))
     return df.select(*schema.fieldNames())
+
+
+def trigger_options(available_now: bool, interval: str) -> dict:
+    """Run to the end of what has landed and stop, or keep running every ``interval``."""
+    return {"availableNow": True} if available_now else {"processingTime": interval}
