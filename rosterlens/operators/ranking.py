@@ -3,15 +3,16 @@
 ``row_number()`` over an unpartitioned window moves every row to one task.
 Here the rows are range-partitioned and sorted by the order columns, written
 once to the shared checkpoint folder so the partitioning is fixed,
-and each row's position is its partition's offset (a running total over one
-count per partition, a table as small as the partition count) plus its place
-inside the partition.
+and each row's position is its partition's offset (the sum of the sizes of
+the partitions before it; only one size per partition reaches the driver,
+as in ``zipWithIndex``) plus its place inside the partition.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rosterlens.session import materialize
 
@@ -30,15 +31,26 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     placed = materialize(df.orderBy(*order)
                          .withColumn("_part", F.spark_partition_id())
                          .withColumn("_seq", F.monotonically_increasing_id()), "rank")
-    offsets = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-               .select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off")))
+    # One size per partition (as zipWithIndex does): the only values brought to
+    # the driver, turned into running offsets and broadcast back.
+    sizes = sorted((r["_part"], r["_n"]) for r in
+                   placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    running, rows = 0, []
+    for part, n in sizes:
+        rows.append((part, running))
+        running += n
+    offsets = placed.sparkSession.createDataFrame(rows, "_part int, _off long")
     in_part = F.col("_seq") - F.shiftleft(F.col("_part").cast("long"), 33)
     position = (F.col("_off") + in_part + F.lit(1)).cast("int").alias(rank_col)
     return placed.join(F.broadcast(offsets), "_part").select(position, *columns)
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows in ``order`` with their positions (k is small and fixed)."""
+    """The first ``k`` rows in ``order`` with their positions (k is small and fixed).
+
+    ``orderBy().limit(k)`` runs as a distributed top-k (each task keeps its
+    best k); the positions are numbered over those at most k rows only.
+    """
     head = df.orderBy(*order).limit(k)
     return head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_col), *df.columns)
 
@@ -50,8 +62,8 @@ def lag_in_order(df: DataFrame, key: str, order: list[str], values: list[str], p
     sending all rows of one key to one task: the rows are range-sorted by
     (key, order), so a key with a large share of the rows spans several
     balanced partitions. Each partition computes its own lags, and its first
-    row takes the last row of the preceding non-empty partition, read from a
-    table with one row per partition.
+    row takes the last row of the preceding non-empty partition, from a table
+    with one row per partition.
     """
     sort_cols = [key, *order]
     placed = materialize(df.orderBy(*sort_cols)
@@ -59,8 +71,14 @@ def lag_in_order(df: DataFrame, key: str, order: list[str], values: list[str], p
                          .withColumn("_seq", F.monotonically_increasing_id()), "lag")
     carried = [key, *values]
     last = F.max_by(F.struct(*[F.col(c).alias(c) for c in carried]), "_seq")
-    tails = (placed.groupBy("_part").agg(last.alias("_tail"))
-             .select("_part", F.lag("_tail").over(Window.orderBy("_part")).alias("_before")))
+    # The last row of each partition, one per partition, brought to the driver
+    # and shifted by one partition: each partition learns its predecessor's tail.
+    per_part = sorted(((r["_part"], r["_tail"]) for r in
+                       placed.groupBy("_part").agg(last.alias("_tail")).collect()), key=lambda t: t[0])
+    shifted = [(part, per_part[i - 1][1] if i else None) for i, (part, _) in enumerate(per_part)]
+    tail_type = placed.select(F.struct(*[F.col(c).alias(c) for c in carried])).schema[0].dataType
+    tails = placed.sparkSession.createDataFrame(
+        shifted, StructType([StructField("_part", IntegerType()), StructField("_before", tail_type)]))
     within = Window.partitionBy("_part").orderBy("_seq")
     lagged = placed.select("*", *[F.lag(c).over(within).alias(f"_lag_{c}") for c in carried],
                            F.row_number().over(within).alias("_pos"))

@@ -46,3 +46,20 @@ def test_fence_twins_agree(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     jvm = [r[0] for r in df.select(fenced_json(F.col("t"))).collect()]
     assert jvm == [fenced_text(t) for t in texts]
+
+
+def test_waits_follow_the_retry_policy():
+    # Made-up backend answers: 429, 500, then a usable reply.
+    answers = iter([(429, None, "HTTP 429"), (500, None, "HTTP 500"),
+                    (200, '{"persona": "Passive", "confidence_score": 10}', None)])
+
+    class Backend:
+        def complete(self, messages):
+            return next(answers)
+
+    waits, ticks = [], iter(range(100))
+    rows = live.call_with_retries(Backend(), 1, 2, [], max_attempts=3, retry_wait=1.0, rate_limit_wait=2.0,
+                                  sleep=waits.append, clock=lambda: float(next(ticks)))
+    assert [r[2] for r in rows] == [1, 2, 3] and [r[3] for r in rows] == [429, 500, 200]
+    assert waits == [2.0, 1.0]
+    assert [r[7] for r in rows] == [1000, 1000, 1000]
