@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.scoring import whole_days_since
 from rosterlens.functions.timeutil import DEFAULT_AS_OF, utc_date
 from rosterlens.operators import profiles as P
 from rosterlens.operators.ranking import lag_in_order, top_k

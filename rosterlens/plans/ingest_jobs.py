@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rosterlens.functions.timeutil import instant
 from rosterlens.operators import ingest as I
+from rosterlens.operators.ranking import global_rank
+from rosterlens.sources.csv_profiles import REQUIRED_COLUMNS, read_profile_csv
+from rosterlens.sources.csv_profiles import input_contract as contract_report
 from rosterlens.sources.tables import Tables
 
 
@@ -19,8 +27,6 @@ def ingest_landed_profiles(spark: SparkSession, tables_dir: str, out_dir: str |
     Parquet, rejects as JSON (NULLs kept), and the counts report is logged.
     """
     if out_dir:
-        import logging
-        import os
         counts = write_ingest(_lines(spark, tables_dir), out_dir)
         logging.getLogger(__name__).info("ingest counts: %s", counts)
         return spark.read.parquet(os.path.join(out_dir, "accepted.parquet"))
@@ -44,7 +50,6 @@ def normalize_dates(spark, tables_dir):
 
 def clean_profiles(spark, tables_dir, ingested_at="2027-01-01 00:00:00"):
     """Clean profile record per valid line, stamped with the ingestion time and status."""
-    from rosterlens.functions.timeutil import instant
     return I.clean_profiles(_lines(spark, tables_dir), instant(ingested_at))
 
 
@@ -78,8 +83,7 @@ def redelivered_lines(spark, tables_dir):
 
 def input_contract(spark, tables_dir):
     """Pre-flight report over the landed profile columns."""
-    from rosterlens.sources.csv_profiles import REQUIRED_COLUMNS, input_contract as report
-    return report(_lines(spark, tables_dir).select(*REQUIRED_COLUMNS))
+    return contract_report(_lines(spark, tables_dir).select(*REQUIRED_COLUMNS))
 
 
 def ingest_profile_files(spark, csv_path: str, out_dir: str) -> dict:
@@ -89,10 +93,6 @@ def ingest_profile_files(spark, csv_path: str, out_dir: str) -> dict:
     Accepted profiles are written as Parquet and rejects as JSON with NULL
     values kept; the returned dict holds the counts report as a row.
     """
-    import os
-    from pyspark.sql import functions as F
-    from rosterlens.sources.csv_profiles import read_profile_csv
-    from rosterlens.operators.ranking import global_rank
     lines = read_profile_csv(spark, csv_path)
     lines = global_rank(lines, [F.col("file_path").asc(), F.col("line_no").asc()], "row_id")
     lines = lines.withColumn("row_id", F.col("row_id").cast("long"))
@@ -101,7 +101,6 @@ def ingest_profile_files(spark, csv_path: str, out_dir: str) -> dict:
 
 def write_ingest(lines, out_dir: str) -> dict:
     """Write accepted profiles (Parquet) and rejects (JSON keeping nulls); return the counts."""
-    import os
     accepted = I.accepted_profiles(lines)
     rejects = I.rejected_lines(lines)
     accepted.write.mode("overwrite").parquet(os.path.join(out_dir, "accepted.parquet"))

@@ -7,6 +7,7 @@ DataFrame; ``write_run`` writes every new table of a run, restartably.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from rosterlens.operators import history as H
 from rosterlens.operators import ingest as I
 from rosterlens.operators import prompts as PR
 from rosterlens.operators import reports as R
-from rosterlens.session import materialize
-from rosterlens.sources.store import conform
+from rosterlens.operators.profiles import current_profiles, json_records
+from rosterlens.session import materialize, scratch_path
+from rosterlens.sources.store import STORE_SCHEMAS, conform, read_store_table, write_store_table
 from rosterlens.sources.tables import Tables
 
 DEFAULT_RUN = 21
@@ -198,7 +200,6 @@ def _finished(spark, path: str) -> bool:
 
 def json_export(spark, tables_dir, out_path=None):
     """Current profiles as JSON records; also written as JSON files when a path is given."""
-    from rosterlens.operators.profiles import current_profiles, json_records
     t = Tables(spark, tables_dir)
     profiles = current_profiles(t.member_roster, t.persona_history)
     if out_path:
@@ -208,9 +209,6 @@ def json_export(spark, tables_dir, out_path=None):
 
 def store_roundtrip(spark, tables_dir, store_dir=None):
     """Write the six store tables, read them back by schema, and compare as multisets."""
-    from functools import reduce
-    from rosterlens.session import scratch_path
-    from rosterlens.sources.store import STORE_SCHEMAS, conform, read_store_table, write_store_table
     store_dir = store_dir or scratch_path(spark, "store")
     t = Tables(spark, tables_dir)
     parts = []
@@ -226,7 +224,6 @@ def store_roundtrip(spark, tables_dir, store_dir=None):
 
 
 def _table_counts(spark, paths: dict) -> DataFrame:
-    from functools import reduce
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("table_name"), "row_count") for n, p in paths.items()]
     return reduce(DataFrame.unionByName, parts)
@@ -234,14 +231,12 @@ def _table_counts(spark, paths: dict) -> DataFrame:
 
 def merge_batch_into_store(spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW, out_dir=None):
     """Merge one run into the store (restartable) and report the new tables' row counts."""
-    from rosterlens.session import scratch_path
     out_dir = out_dir or scratch_path(spark, f"run-{run_id}")
     return _table_counts(spark, write_run(spark, tables_dir, out_dir, run_id, now))
 
 
 def load_enrich_store_run(spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW, out_dir=None):
     """Whole run: ingest, upsert, enrich (replayed backend), store, then summarise from the written store."""
-    from rosterlens.session import scratch_path
     out_dir = out_dir or scratch_path(spark, f"run-{run_id}")
     paths = write_run(spark, tables_dir, out_dir, run_id, now)
     return summarise_written_run(spark, paths, run_id)
@@ -283,8 +278,6 @@ def rebuild_store_from_runs(spark, tables_dir, now=DEFAULT_NOW, out_dir=None):
     runs. The run ids are a short list (one per run in the ledger), the only
     thing brought to the driver. Returns the final tables' row counts.
     """
-    from rosterlens.session import scratch_path
-    from rosterlens.sources.store import STORE_SCHEMAS
     base = out_dir or scratch_path(spark, "rebuild")
     replies = Tables(spark, tables_dir).model_replies
     run_ids = sorted(r["run_id"] for r in replies.select("run_id").distinct().collect())

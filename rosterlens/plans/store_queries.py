@@ -6,7 +6,10 @@ defaults are the ones the dashboard and command line use.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlens.functions.timeutil import DEFAULT_AS_OF
 from rosterlens.operators import profiles as P
@@ -95,7 +98,6 @@ def ranking_score(spark, tables_dir, as_of=DEFAULT_AS_OF):
     """Score of each current profile: confidence x recency x skill factor (distinct skills)."""
     roster, history, links, catalog = _store(spark, tables_dir)
     scored = P.score_fractional(P.with_skill_sets(P.current_profiles(roster, history), links, catalog), as_of)
-    from pyspark.sql import functions as F
     return scored.select("member_id", "days_since_active", F.size("skills").cast("int").alias("skill_count"),
                          "ranking_score")
 
@@ -296,7 +298,6 @@ def enforce_persona_integrity(spark, tables_dir, out_dir=None, mode="quarantine"
     writes the history of passing members and of violating members to two
     tables under ``out_dir`` and returns the violations report.
     """
-    import os
     t = Tables(spark, tables_dir)
     if mode == "fail":
         A.assert_persona_integrity(t.member_roster, t.persona_history)

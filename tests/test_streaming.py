@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from rosterlens.operators import ingest as I
 from rosterlens.streaming import ingest_stream, log_stream
