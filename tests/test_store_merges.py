@@ -155,3 +155,10 @@ def test_rebuild_keeps_store_invariants(spark, tiny_dir):
     assert current.where(F.col("count") != 1).count() == 0 and current.count() == touched.count()
     closed = ledger.where(F.col("run_id") >= 22).select("status", "notes").collect()
     assert closed and all(r.status == "completed" and r.notes.startswith("Enriched: ") for r in closed)
+    stored = spark.read.parquet(os.path.join(tiny_dir, "member_roster.parquet"))
+    kept = stored.select("member_id", "member_name", "created_at").exceptAll(
+        members.select("member_id", "member_name", "created_at"))
+    assert kept.count() == 0
+    stored_max = stored.agg(F.max("member_id")).first()[0]
+    fresh = members.where(F.col("member_id") > stored_max).select("member_id").collect()
+    assert sorted(r.member_id for r in fresh) == list(range(stored_max + 1, stored_max + 1 + len(fresh)))
