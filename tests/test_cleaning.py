@@ -116,3 +116,26 @@ def test_csv_files_ingest_job(spark):
     accepted = spark.read.parquet(os.path.join(root, "out", "accepted.parquet")).orderBy("row_id").collect()
     assert [(r.row_id, r.member_name, r.bio_or_comment) for r in accepted] == [
         (1, "Ann Lee", 'Says "hi", often\nand more'), (5, "Dee", "padded")]
+
+
+def test_input_contract_reports_missing_columns(spark):
+    from rosterlens.sources.csv_profiles import input_contract
+    df = spark.createDataFrame([("a", "b"), ("c", None)], "` Member_Name` string, `BIO_or_comment ` string")
+    row = input_contract(df).first()
+    assert (row.missing_columns, row.row_count, row.column_count, row.ok) == (["last_active_date"], 2, 2, False)
+    full = spark.createDataFrame([("a", "b", "c")], "member_name string, bio_or_comment string, last_active_date string")
+    assert input_contract(full).first().ok is True
+
+
+def test_json_export_keeps_nulls(spark, tiny_dir):
+    import json
+    from rosterlens.plans import store_jobs, store_queries
+    exported = {r.member_id: json.loads(r.json) for r in store_jobs.json_export(spark, tiny_dir).collect()}
+    profiles = store_queries.current_profiles(spark, tiny_dir).collect()
+    assert len(exported) == len(profiles)
+    for p in profiles:
+        record = exported[p.member_id]
+        assert set(record) == set(p.asDict())
+        day = p.last_active_date
+        assert record["last_active_date"] == (day.isoformat() if day else None)
+        assert record["reasoning"] == p.reasoning and record["confidence_score"] == p.confidence_score
