@@ -1,8 +1,9 @@
 """Approximate aggregates for dashboards at scale.
 
-Each uses a mergeable sketch (HyperLogLog++ for distinct counts, the
-Greenwald-Khanna summary for percentiles) so the partial aggregate on every
-executor is a fixed-size state and only those states cross the shuffle.
+Distinct counts and percentiles use mergeable sketches (HyperLogLog++, the
+Greenwald-Khanna summary), so the partial aggregate on every executor is a
+fixed-size state and only those states cross the shuffle. The heavy-hitter
+report uses exact per-skill counters, whose number is bounded by the catalog.
 """
 
 from __future__ import annotations
