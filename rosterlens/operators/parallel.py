@@ -13,7 +13,9 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     partition and would run on one core; a large input already has more
     partitions than slots and is left as it is (no shuffle added).
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as it is
+        return df
+    return df.repartition(slots) if parts < slots else df

@@ -192,10 +192,14 @@ def write_run(spark, tables_dir, out_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW, s
 
 
 def _finished(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether a complete write of ``path`` exists (its _SUCCESS marker is there)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
+    except Exception:  # no JVM gateway (Spark Connect): write the table again
+        return False
 
 
 def json_export(spark, tables_dir, out_path=None):

@@ -43,7 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    master = spark.conf.get("spark.master", "local")
+    if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
     import tempfile
     local = tempfile.mkdtemp(prefix="rosterlens-ckpt-")

@@ -162,3 +162,17 @@ def test_rebuild_keeps_store_invariants(spark, tiny_dir):
     stored_max = stored.agg(F.max("member_id")).first()[0]
     fresh = members.where(F.col("member_id") > stored_max).select("member_id").collect()
     assert sorted(r.member_id for r in fresh) == list(range(stored_max + 1, stored_max + 1 + len(fresh)))
+
+
+def test_run_write_resumes_after_finished_tables(spark, tiny_dir):
+    import os
+    import tempfile
+    from rosterlens.plans.store_jobs import write_run
+    out = tempfile.mkdtemp(prefix="run-write-test-")
+    first = write_run(spark, tiny_dir, out, run_id=22)
+    marks = {n: os.path.getmtime(os.path.join(p, "_SUCCESS")) for n, p in first.items()}
+    again = write_run(spark, tiny_dir, out, run_id=22)
+    assert again == first
+    assert {n: os.path.getmtime(os.path.join(p, "_SUCCESS")) for n, p in again.items()} == marks
+    ledger = spark.read.parquet(first["run_ledger"]).where("run_id = 22").first()
+    assert ledger.status == "completed" and ledger.notes.startswith("Enriched: ")
