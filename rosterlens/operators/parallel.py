@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's task slots when the input has fewer partitions.
+    """Round-robin a table scan over the cluster's task slots when it has fewer partitions.
 
-    Per-row Python steps (reply decoding, keyword scanning) cost far more than
-    moving their input once. A small input read from one file arrives as one
-    partition and would run on one core; a large input already has more
-    partitions than slots and is left as it is (no shuffle added).
+    Per-row work (reply decoding, keyword scanning, text cleaning) costs far
+    more than moving its input once. A small table stored as one file arrives
+    as one partition and would run on one core; a large table already has more
+    partitions than slots and is left as it is (no shuffle added). Call it on a
+    plain scan: for a plan with a shuffle, asking for the partition count
+    would run that shuffle early under adaptive execution.
     """
     try:
         slots = df.sparkSession.sparkContext.defaultParallelism

@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlens.operators.parallel import spread_for_cpu
+
 # Tables of the member store and its landing zone.
 STORE_TABLES = ("member_roster", "persona_history", "skill_catalog",
                 "member_skill_links", "processing_log", "run_ledger")
@@ -26,6 +28,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+# Tables whose rows feed per-row text work (cleaning, decoding, scanning).
+CPU_HEAVY_TABLES = ("profile_rows", "model_replies")
+
+
 class Tables:
     """Lazy accessors for every table in one folder."""
 
@@ -36,4 +42,7 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        df = read_table(self.spark, self.tables_dir, name)
+        if name in CPU_HEAVY_TABLES:
+            df = spread_for_cpu(df)
+        return df
