@@ -3,9 +3,9 @@
 The job sends each line's two chat messages to a backend and records every
 attempt in the same shape as recorded replies (run, row, attempt, status,
 error text, content, time, latency). Up to ``max_attempts`` attempts are made
-per line, stopping at the first usable answer; HTTP 429 waits
-``rate_limit_wait`` seconds times the attempt number, other failures
-``retry_wait`` seconds, and ``pace`` seconds pass between lines. The number
+per line, stopping at the first usable answer; attempts are ``retry_wait``
+seconds apart, plus ``rate_limit_wait`` seconds after an HTTP 429, and
+``pace`` seconds pass between lines. The number
 of partitions bounds the number of concurrent calls.
 
 The attempts are written once per run (a lost executor may repeat calls of
@@ -83,7 +83,7 @@ def call_with_retries(backend, run_id, row_id, messages, max_attempts=3, retry_w
         if attempt_succeeds(status, content):
             break
         if attempt < max_attempts:
-            sleep(rate_limit_wait * attempt if status == 429 else retry_wait)
+            sleep(retry_wait + (rate_limit_wait if status == 429 else 0.0))
     return rows
 
 
