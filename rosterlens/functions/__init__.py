@@ -1,0 +1 @@
+"""Column expressions: text cleaning, date shapes, reply decoding, scores and UTC time helpers."""
