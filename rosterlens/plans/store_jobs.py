@@ -172,8 +172,13 @@ def write_run(spark, tables_dir, out_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW, s
     folder already holds a finished write (Spark's _SUCCESS marker) is not
     written again, so a restarted run resumes after the last finished table.
     The ledger goes last, so a run is only closed once its data is in place.
+    A run with no settled results writes nothing and returns the current tables.
     """
     run = RunInputs(spark, tables_dir, run_id, now, store_paths, run_lines_only, accepted, settled)
+    if not run.settled.take(1):
+        # Nothing was enriched in this run: no store writes, the current tables stay.
+        return dict(store_paths) if store_paths else {
+            name: os.path.join(tables_dir, f"{name}.parquet") for name in STORE_SCHEMAS}
     plan = (("member_roster", lambda: run.members), ("skill_catalog", lambda: run.catalog),
             ("persona_history", run.personas), ("member_skill_links", run.links),
             ("processing_log", run.log), ("run_ledger", run.ledger))

@@ -176,3 +176,13 @@ def test_run_write_resumes_after_finished_tables(spark, tiny_dir):
     assert {n: os.path.getmtime(os.path.join(p, "_SUCCESS")) for n, p in again.items()} == marks
     ledger = spark.read.parquet(first["run_ledger"]).where("run_id = 22").first()
     assert ledger.status == "completed" and ledger.notes.startswith("Enriched: ")
+
+
+def test_empty_run_writes_nothing(spark, tiny_dir):
+    import os
+    import tempfile
+    from rosterlens.plans.store_jobs import write_run
+    out = os.path.join(tempfile.mkdtemp(prefix="empty-run-test-"), "store")
+    paths = write_run(spark, tiny_dir, out, run_id=21)
+    assert not os.path.exists(out)
+    assert paths["member_roster"] == os.path.join(tiny_dir, "member_roster.parquet")
