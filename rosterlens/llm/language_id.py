@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterlens.llm.worker_state import kept
 from rosterlens.sources.tables import read_table
 
 POSITIONS = 1 << 18
@@ -29,7 +29,6 @@ RARER = 5.0
 MOST_LANGUAGES = 63
 
 
-@lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """For every code point the lower-case letter it stands for, 0 for what is no letter."""
     table = np.zeros(0x110000, dtype=np.uint64)
@@ -42,7 +41,7 @@ def _letters() -> np.ndarray:
 
 def trigrams(text: str) -> np.ndarray:
     """Codes of all letter trigrams of a text, words bounded by one blank; empty without a letter."""
-    codes = _letters()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
+    codes = kept("letters", _letters)[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
     if not codes.any():
         return np.zeros(0, dtype=np.uint64)
     codes = np.concatenate([[0], codes, [0]]).astype(np.uint64)

@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from operator import add
 from pathlib import Path
 
@@ -22,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.llm.worker_state import kept
 from rosterlens.sources.tables import read_table
 
 CHUNK_CHARS = 1 << 16
@@ -182,11 +182,6 @@ class PieceTransducer(Transducer):
         return self.count(head) + (count or 0) + self.count(tail)
 
 
-@lru_cache(maxsize=1)
-def _transducer(model: bytes) -> PieceTransducer:
-    return PieceTransducer(model)
-
-
 def count_tokens(docs: DataFrame, model_path: str, text_column: str = "text", into: str = "n_tokens") -> DataFrame:
     """Add the token count of ``text_column`` under a sentencepiece BPE model as the column ``into``.
 
@@ -198,7 +193,7 @@ def count_tokens(docs: DataFrame, model_path: str, text_column: str = "text", in
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        compiled = _transducer(model)
+        compiled = kept(("transducer", model), lambda: PieceTransducer(model))
         for texts in batches:
             yield pd.Series([compiled.tokens(text) if text else 0 for text in texts], dtype="int64")
 
