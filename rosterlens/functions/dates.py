@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.text import WS_CLASS, null_if_missing, strip_ws
 
-_DAY = r"(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
+_DAY = r"(3[01]|[12][0-9]|0[1-9]|[1-9])"
 _MONTH = r"(1[0-2]|0[1-9]|[1-9])"
 _YEAR4 = r"([0-9]{4})"
 _YEAR2 = r"([0-9]{2})"
@@ -52,7 +52,7 @@ def _shape_date(text: Column, pattern: str, groups, two_digit_year: bool, month_
         year = F.when(year >= 69, year + 1900).otherwise(year + 2000)
     raw_month = F.regexp_extract(text, pattern, m_idx)
     month = _month_number(raw_month) if month_name else raw_month.try_cast("int")
-    day = F.trim(F.regexp_extract(text, pattern, d_idx)).try_cast("int")
+    day = F.regexp_extract(text, pattern, d_idx).try_cast("int")
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
     return F.when(text.rlike(pattern) & (year >= 1),
                   F.try_to_date(iso, "yyyy-MM-dd"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-
+import re
 import sys
 
 import pandas as pd
@@ -52,12 +52,13 @@ def fenced_json(text: Column) -> Column:
 
 def fenced_text(text: str) -> str:
     """The Python twin of :func:`fenced_json` for workers that decide retries themselves."""
-    t = text.strip()
-    if JSON_FENCE in t:
-        return t.split(JSON_FENCE, 1)[1].split(FENCE)[0].strip()
-    if FENCE in t:
-        return t.split(FENCE)[1].split(FENCE)[0].strip()
-    return t
+    text = text.strip()
+    opening = next((mark for mark in (JSON_FENCE, FENCE) if mark in text), None)
+    if opening is None:
+        return text
+    begin = text.index(opening) + len(opening)
+    end = text.find(FENCE, begin)
+    return text[begin:end if end >= 0 else len(text)].strip()
 
 
 def attempt_succeeds(status, content) -> bool:
@@ -87,6 +88,14 @@ def _number(value):
     return None if math.isnan(number) else number
 
 
+# Half of a surrogate pair: valid in JSON escapes, but no character that Arrow or UTF-8 can hold.
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _storable(text: str) -> str:
+    return LONE_SURROGATE.sub("\ufffd", text)
+
+
 def decode_one(text):
     """Decode one JSON text into the typed enrichment fields (a tuple in DECODED_TYPE order)."""
     if text is None:
@@ -101,14 +110,16 @@ def decode_one(text):
     skills = data.get("skills", [])
     if not (isinstance(skills, list) and all(isinstance(s, str) for s in skills)):
         skills = None
+    else:
+        skills = [_storable(s) for s in skills]
     persona = data.get("persona", "Unknown")
-    persona = persona if isinstance(persona, str) else None
+    persona = _storable(persona) if isinstance(persona, str) else None
     reasoning = data.get("reasoning", "")
-    reasoning = reasoning if isinstance(reasoning, str) else None
+    reasoning = _storable(reasoning) if isinstance(reasoning, str) else None
     confidence = _number(data.get("confidence_score", 0))
     problem = None
     if confidence is None:
-        problem = f"invalid confidence_score: {data.get('confidence_score')!r}"
+        problem = _storable(f"invalid confidence_score: {data.get('confidence_score')!r}")
     return (True, True, skills, persona, confidence, reasoning, problem)
 
 

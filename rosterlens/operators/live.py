@@ -16,6 +16,7 @@ replayed enrichment cannot disagree.
 
 from __future__ import annotations
 
+import http.client
 import json
 import os
 import sys
@@ -65,7 +66,7 @@ class HttpChatBackend:
             return 200, payload["choices"][0]["message"]["content"], None
         except urllib.error.HTTPError as e:
             return e.code, None, f"HTTP {e.code}: {e.reason}"
-        except (urllib.error.URLError, TimeoutError, OSError, KeyError, ValueError) as e:
+        except (OSError, http.client.HTTPException, LookupError, TypeError, ValueError) as e:
             return None, None, f"{type(e).__name__}: {e}"
 
 
@@ -115,7 +116,14 @@ def enrichment_attempts(prompts: DataFrame, backend_factory, run_id: int, *, con
 
 
 def enrich_live(prompts: DataFrame, backend_factory, run_id: int, attempts_path: str, **options) -> DataFrame:
-    """Record every attempt of the run once, then settle them into one result per line."""
+    """Record every attempt of the run once, then settle them into one result per line.
+
+    Raises ConnectionError when no attempt got a response, so that an endpoint
+    that is down replaces no stored persona.
+    """
     spark = prompts.sparkSession
     enrichment_attempts(prompts, backend_factory, run_id, **options).write.mode("overwrite").parquet(attempts_path)
-    return settle(spark.read.parquet(attempts_path))
+    attempts = spark.read.parquet(attempts_path)
+    if not attempts.isEmpty() and attempts.where("http_status is not null").isEmpty():
+        raise ConnectionError("the model endpoint answered no request; nothing was settled")
+    return settle(attempts)

@@ -24,8 +24,8 @@ def render_prompts(accepted: DataFrame, prompt_versions: DataFrame, prompt_versi
     chosen = prompt_versions.where(F.col("prompt_version") == F.lit(prompt_version))
     system = chosen.select(F.max("system_context")).scalar()
     parts = chosen.select(F.max(F.split(F.col("enrichment_prompt"), r"\{bio\}", 2))).scalar()
-    user = F.concat(_unescape_braces(parts[0]), F.col("bio_or_comment"),
-                    F.coalesce(_unescape_braces(parts[1]), F.lit("")))
+    user = F.concat(_unescape_braces(F.get(parts, 0)), F.col("bio_or_comment"),
+                    F.coalesce(_unescape_braces(F.get(parts, 1)), F.lit("")))
     messages = F.array(
         F.struct(F.lit("system").alias("role"), system.alias("content")),
         F.struct(F.lit("user").alias("role"), user.alias("content")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rosterlens.functions.timeutil import instant
 from rosterlens.operators import ingest as I
 from rosterlens.operators.ranking import global_rank
+from rosterlens.session import scratch_path
 from rosterlens.sources.csv_profiles import REQUIRED_COLUMNS, read_profile_csv
 from rosterlens.sources.csv_profiles import input_contract as contract_report
 from rosterlens.sources.tables import Tables
@@ -23,14 +24,14 @@ def _lines(spark, tables_dir) -> DataFrame:
 def ingest_landed_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted, cleaned profile lines.
 
-    With ``out_dir``, the whole job runs: accepted lines are written as
-    Parquet, rejects as JSON (NULLs kept), and the counts report is logged.
+    Accepted lines are written as Parquet and rejects as JSON (NULLs kept) to
+    ``out_dir``, by default a new folder under the checkpoint folder, and the
+    counts report is logged.
     """
-    if out_dir:
-        counts = write_ingest(_lines(spark, tables_dir), out_dir)
-        logging.getLogger(__name__).info("ingest counts: %s", counts)
-        return spark.read.parquet(os.path.join(out_dir, "accepted.parquet"))
-    return I.accepted_profiles(_lines(spark, tables_dir))
+    out_dir = out_dir or scratch_path(spark, "ingest")
+    counts = write_ingest(_lines(spark, tables_dir), out_dir)
+    logging.getLogger(__name__).info("ingest counts: %s", counts)
+    return spark.read.parquet(os.path.join(out_dir, "accepted.parquet"))
 
 
 def validate_split(spark, tables_dir):
@@ -54,10 +55,9 @@ def clean_profiles(spark, tables_dir, ingested_at="2027-01-01 00:00:00"):
 
 
 def reject_sink(spark, tables_dir, out_path=None):
-    """Rejected lines; with ``out_path`` also written as JSON records keeping NULL values."""
+    """Rejected lines, also written as JSON records keeping NULLs (under the checkpoint folder by default)."""
     rejects = I.rejected_lines(_lines(spark, tables_dir))
-    if out_path:
-        rejects.write.mode("overwrite").option("ignoreNullFields", "false").json(out_path)
+    rejects.write.mode("overwrite").option("ignoreNullFields", "false").json(out_path or scratch_path(spark, "rejects"))
     return rejects
 
 

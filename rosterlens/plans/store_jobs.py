@@ -89,42 +89,51 @@ class RunInputs:
         return H.run_ledger_update(self.settled, self.table("run_ledger"))
 
     def ledger(self) -> DataFrame:
-        return H.closed_ledger(self.table("run_ledger"), self.ledger_updates())
+        return H.closed_ledger(self.table("run_ledger"), self.ledger_updates(), self.now)
 
 
 def upsert_members(spark, tables_dir, now=DEFAULT_NOW):
     """Members after merging the accepted lines by clean name (last line wins, ids kept)."""
     t = Tables(spark, tables_dir)
-    return H.upsert_members(t.member_roster, I.accepted_profiles(t.profile_rows), instant(now))
+    merged = H.upsert_members(t.member_roster, I.accepted_profiles(t.profile_rows), instant(now))
+    return materialize(merged, "member_roster")
 
 
 def skill_dimension(spark, tables_dir, now=DEFAULT_NOW):
     """The skill catalog with new clean skill names added in order of first appearance."""
     t = Tables(spark, tables_dir)
     skills = E.normalize_skills(E.settle(t.model_replies))
-    return H.skill_dimension(t.skill_catalog, skills, instant(now))
+    return materialize(H.skill_dimension(t.skill_catalog, skills, instant(now)), "skill_catalog")
 
 
 def persona_history_append(spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW):
     """Persona history after appending one run (type-2: the latest row is current)."""
-    return RunInputs(spark, tables_dir, run_id, now).personas()
+    return materialize(RunInputs(spark, tables_dir, run_id, now).personas(), "persona_history")
 
 
 def member_skill_bridge(spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW):
-    """Link table after recording one run's skills per member and version."""
-    return RunInputs(spark, tables_dir, run_id, now).links()
+    """Link table after recording one run's skills per member and version.
+
+    New skills have the ids that ``skill_dimension`` gives them over all runs.
+    """
+    run = RunInputs(spark, tables_dir, run_id, now)
+    run._catalog = skill_dimension(spark, tables_dir, now)
+    return materialize(run.links(), "member_skill_links")
 
 
 def processing_log_append(spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW):
-    """The run's new audit rows (keyed by line and stage)."""
+    """Write the log with the run's audit rows appended; returns the new rows (keyed by line and stage)."""
     run = RunInputs(spark, tables_dir, run_id, now)
+    materialize(run.log(), "processing_log")
     return H.processing_log_rows(run.results).drop("_stage")
 
 
-def run_ledger_update(spark, tables_dir):
-    """Each replayed run closed with its enriched and failed counts and a note."""
+def run_ledger_update(spark, tables_dir, now=DEFAULT_NOW):
+    """Write the ledger with each replayed run closed; returns the runs' counts and notes."""
     t = Tables(spark, tables_dir)
-    return H.run_ledger_update(E.settle(t.model_replies), t.run_ledger)
+    updates = materialize(H.run_ledger_update(E.settle(t.model_replies), t.run_ledger), "run-counts")
+    materialize(H.closed_ledger(t.run_ledger, updates, instant(now)), "run_ledger")
+    return updates
 
 
 def enrich_batch(spark, tables_dir, run_id=DEFAULT_RUN):
@@ -166,7 +175,7 @@ def run_summary(spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW):
 
 def write_run(spark, tables_dir, out_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW, store_paths=None,
               run_lines_only=False, accepted=None, settled=None) -> dict[str, str]:
-    """Write the run's new store tables under ``out_dir``, restartably.
+    """Write the run's new store tables under ``out_dir``, in a folder of the run's own, restartably.
 
     Tables are written one by one as complete Parquet datasets; a table whose
     folder already holds a finished write (Spark's _SUCCESS marker) is not
@@ -184,7 +193,7 @@ def write_run(spark, tables_dir, out_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW, s
             ("processing_log", run.log), ("run_ledger", run.ledger))
     written = {}
     for name, build in plan:
-        path = os.path.join(out_dir, f"{name}.parquet")
+        path = os.path.join(out_dir, f"run-{run_id}", f"{name}.parquet")
         if not _finished(spark, path):
             conform(build(), name).write.mode("overwrite").parquet(path)
         written[name] = path
@@ -208,11 +217,10 @@ def _finished(spark, path: str) -> bool:
 
 
 def json_export(spark, tables_dir, out_path=None):
-    """Current profiles as JSON records; also written as JSON files when a path is given."""
+    """Current profiles as JSON records, also written as JSON files (under the checkpoint folder by default)."""
     t = Tables(spark, tables_dir)
     profiles = current_profiles(t.member_roster, t.persona_history)
-    if out_path:
-        profiles.write.mode("overwrite").option("ignoreNullFields", "false").json(out_path)
+    profiles.write.mode("overwrite").option("ignoreNullFields", "false").json(out_path or scratch_path(spark, "profiles-json"))
     return json_records(profiles)
 
 
@@ -240,13 +248,13 @@ def _table_counts(spark, paths: dict) -> DataFrame:
 
 def merge_batch_into_store(spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW, out_dir=None):
     """Merge one run into the store (restartable) and report the new tables' row counts."""
-    out_dir = out_dir or scratch_path(spark, f"run-{run_id}")
+    out_dir = out_dir or scratch_path(spark, "store")
     return _table_counts(spark, write_run(spark, tables_dir, out_dir, run_id, now))
 
 
 def load_enrich_store_run(spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW, out_dir=None):
     """Whole run: ingest, upsert, enrich (replayed backend), store, then summarise from the written store."""
-    out_dir = out_dir or scratch_path(spark, f"run-{run_id}")
+    out_dir = out_dir or scratch_path(spark, "store")
     paths = write_run(spark, tables_dir, out_dir, run_id, now)
     return summarise_written_run(spark, paths, run_id)
 
@@ -298,7 +306,6 @@ def rebuild_store_from_runs(spark, tables_dir, now=DEFAULT_NOW, out_dir=None):
     settled = spark.read.parquet(settled_path)
     current = {name: os.path.join(tables_dir, f"{name}.parquet") for name in STORE_SCHEMAS}
     for rid in run_ids:
-        out = os.path.join(base, f"run-{rid}")
-        current = write_run(spark, tables_dir, out, rid, now, store_paths=current, run_lines_only=True,
+        current = write_run(spark, tables_dir, base, rid, now, store_paths=current, run_lines_only=True,
                             accepted=accepted, settled=settled)
     return _table_counts(spark, current)

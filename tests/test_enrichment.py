@@ -9,7 +9,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rosterlens.functions.replies import decode_one
+from rosterlens.functions.replies import decode_one, fenced_json, fenced_text
 from rosterlens.operators import enrichment as E
 
 REPLY_SCHEMA = ("reply_id long, run_id long, row_id long, attempt int, http_status int, error_text string, "
@@ -22,21 +22,12 @@ def replies(spark, rows):
     return spark.createDataFrame(full, REPLY_SCHEMA)
 
 
-def fenced(text: str) -> str:
-    t = text.strip()
-    if "```json" in t:
-        return t.split("```json", 1)[1].split("```")[0].strip()
-    if "```" in t:
-        return t.split("```")[1].split("```")[0].strip()
-    return t
-
-
 def brute_settle(attempts):
     """The documented rules applied attempt by attempt (attempts sorted, deduplicated)."""
     last = None
     for n, (status, error, content) in enumerate(attempts[:3], start=1):
         if status == 200 and content is not None:
-            ok, is_obj, skills, persona, conf, reasoning, _ = decode_one(fenced(content))
+            ok, is_obj, skills, persona, conf, reasoning, _ = decode_one(FENCED.get(content, content))
             if is_obj and conf is not None:
                 outcome = "ok" if persona is not None and skills is not None else "invalid"
                 return n, outcome, skills, persona, min(1.0, max(0.0, conf / 100.0))
@@ -49,6 +40,13 @@ def brute_settle(attempts):
 
 # Made-up model replies for the test: valid, fenced, malformed and odd shapes.
 GOOD = '{"skills": ["SQL", " python "], "persona": "Mentor Material", "confidence_score": 85, "reasoning": "r"}'
+# The JSON text that each fenced reply holds.
+FENCED = {
+    "```json\n" + GOOD + "\n```": GOOD,
+    "```\n" + GOOD + "\n```": GOOD,
+    "Here:\n```json\n" + GOOD: GOOD,
+    "```JSON\n" + GOOD + "\n```": "JSON\n" + GOOD,
+}
 SHAPES = [
     GOOD, "```json\n" + GOOD + "\n```", "```\n" + GOOD + "\n```", "Here:\n```json\n" + GOOD,
     "```JSON\n" + GOOD + "\n```", "{}", '{"confidence_score": "85"}', '{"confidence_score": 140}',
@@ -59,6 +57,21 @@ SHAPES = [
 ]
 
 
+def test_fence_readers_agree_with_written_answers(spark):
+    more = {"```json{}```": "{}", "``````": "", "a ```b``` c ```json d": "d", " plain ": "plain", "```": ""}
+    for reply, inner in {**FENCED, **more}.items():
+        assert fenced_text(reply) == inner
+    rows = spark.createDataFrame(list({**FENCED, **more}.items()), "reply string, inner string")
+    assert all(row[0] == row[1] for row in rows.select(fenced_json(F.trim("reply")), "inner").collect())
+
+
+def test_half_an_emoji_does_not_stop_the_job(spark):
+    """Made-up reply whose emoji escape was cut in half."""
+    cut = '{"skills": ["a\\ud83d"], "persona": "P", "confidence_score": 50, "reasoning": "\\ud83d"}'
+    got = {r.row_id: r for r in E.settle(replies(spark, [(1, 1, 1, 200, None, cut), (1, 2, 1, 200, None, GOOD)])).collect()}
+    assert (got[1].reasoning, got[1].skills, got[2].outcome) == ("\ufffd", ["a\ufffd"], "ok")
+
+
 def test_response_shapes(spark):
     rows = [(1, i, 1, 200, None, s) for i, s in enumerate(SHAPES)]
     got = {r.row_id: r for r in E.settle(replies(spark, rows)).collect()}

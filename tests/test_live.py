@@ -63,3 +63,16 @@ def test_waits_follow_the_retry_policy():
     assert [r[2] for r in rows] == [1, 2, 3] and [r[3] for r in rows] == [429, 500, 200]
     assert waits == [3.0, 1.0]
     assert [r[7] for r in rows] == [1000, 1000, 1000]
+
+
+def test_endpoint_that_never_answers_settles_nothing(spark, tmp_path):
+    import pytest
+    from rosterlens.operators import live
+
+    class Silent:
+        def complete(self, messages):
+            return None, None, "URLError: no route"
+
+    prompts = spark.createDataFrame([(1, [("user", "x")])], "row_id long, messages array<struct<role:string,content:string>>")
+    with pytest.raises(ConnectionError):
+        live.enrich_live(prompts, Silent, 5, str(tmp_path / "attempts"), retry_wait=0.0)

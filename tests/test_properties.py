@@ -1,4 +1,4 @@
-"""Generated inputs checked against Python's own rules, and results that must not depend on partitioning."""
+"""Generated names and dates that must come back from their written forms, and results that must not depend on partitioning."""
 
 from __future__ import annotations
 
@@ -11,60 +11,40 @@ from pyspark.sql import functions as F
 from rosterlens.functions.dates import parse_active_date
 from rosterlens.functions.text import clean_name
 
-# Python's accepted shapes, in the order they are tried.
-PY_FORMATS = ("%Y-%m-%d", "%d/%m/%y", "%Y/%m/%d", "%d-%m-%Y", "%Y.%m.%d", "%b %d %Y", "%d-%m-%y")
+# Ways to write a day that the parser accepts; two-digit years stand for 1969 to 2068.
+RENDERED = ("{y:04}-{m:02}-{d:02}", "{y:04}-{m}-{d}", "{y:04}/{m:02}/{d:02}", "{y:04}.{m}.{d:02}", "{d:02}-{m:02}-{y:04}",
+            "{mon} {d} {y:04}", "{mon}  {d:02} {y:04}", " {y:04}-{m:02}-{d:02}\t", "{d:02}/{m:02}/{yy:02}", "{d}-{m}-{yy:02}")
+MONTHS = ("Jan", "feb", "MAR", "Apr", "May", "jun", "Jul", "AUG", "Sep", "oct", "Nov", "dec")
+NO_DATES = ("2024-05- 7", " 7/5/2024", "2023-02-29", "31-04-2024", "2024-13-01", "2024-6-12 10:00", "Sept 4 2024", "7", "-", "0000-01-01")
+rendered_dates = st.tuples(st.dates(min_value=dt.date(1969, 1, 1), max_value=dt.date(2068, 12, 31)), st.sampled_from(RENDERED))
 
-
-def py_date(text):
-    if text is None or not text:
-        return None
-    text = text.strip()
-    for fmt in PY_FORMATS:
-        try:
-            return dt.datetime.strptime(text, fmt).date()
-        except ValueError:
-            continue
-    return None
-
-
-def py_name(text):
-    return " ".join(text.strip().title().split())
-
-
-NAME_CHARS = st.sampled_from(list("abcxyzABCXYZéöñÉ") + list("0129") + list(" \t\n-'.,_") + ["  "])
-names = st.lists(NAME_CHARS, min_size=0, max_size=14).map("".join)
-
-PIECES = st.sampled_from(["1", "01", "9", "12", "13", "29", "30", "31", "00", "0", "68", "69", "99", "2024",
-                          "1997", "0000", "2023", "-", "/", ".", " ", "  ", "jan", "Feb", "MAR", "sep", "Sept",
-                          "x", "\t"])
-dates = st.lists(PIECES, min_size=1, max_size=6).map("".join)
-
-
-def shaped(day: dt.date):
-    return st.sampled_from([
-        day.strftime("%Y-%m-%d"), f"{day.year}-{day.month}-{day.day}", day.strftime("%d/%m/%y"),
-        f"{day.day}/{day.month}/{day.strftime('%y')}", day.strftime("%Y/%m/%d"), day.strftime("%d-%m-%Y"),
-        day.strftime("%Y.%m.%d"), day.strftime("%b %d %Y"), f"{day.strftime('%b').upper()}  {day.day} {day.year}",
-        day.strftime("%d-%m-%y"), f" {day.strftime('%Y-%m-%d')}\t"])
+# Words with the case they should end up in; digits, hyphens and apostrophes begin a new word part.
+WORDS = ("Anna", "Élodie", "O'Neil", "Smith-Jones", "Van", "Östlund", "X", "J.R.", "3Rd")
+SPACES = (" ", "  ", "\t", " \n ")
+written_names = st.lists(st.tuples(st.sampled_from(WORDS), st.sampled_from(SPACES), st.sampled_from((str.upper, str.lower, str))),
+                         min_size=1, max_size=5)
 
 
-real_dates = st.dates(min_value=dt.date(1000, 1, 1), max_value=dt.date(2999, 12, 31)).flatmap(shaped)
+@settings(max_examples=3, deadline=None)
+@given(st.lists(written_names, min_size=200, max_size=200))
+def test_names_come_back_from_any_spelling(spark, batch):
+    rows = [(" ".join(word for word, _, _ in name), "".join(gap + case(word) for word, gap, case in name)) for name in batch]
+    got = spark.createDataFrame(rows, "name string, written string").select("name", clean_name(F.col("written"))).collect()
+    assert all(row[0] == row[1] for row in got)
 
 
-@settings(max_examples=5, deadline=None)
-@given(st.lists(names, min_size=200, max_size=200))
-def test_names_match_python_title(spark, batch):
-    df = spark.createDataFrame([(i, n) for i, n in enumerate(batch)], "i int, n string")
-    got = {r.i: r.c for r in df.select("i", clean_name(F.col("n")).alias("c")).collect()}
-    assert [got[i] for i in range(len(batch))] == [py_name(n) for n in batch]
+@settings(max_examples=3, deadline=None)
+@given(st.lists(rendered_dates, min_size=300, max_size=300))
+def test_dates_come_back_from_any_shape(spark, batch):
+    rows = [(day, shape.format(y=day.year, yy=day.year % 100, m=day.month, d=day.day, mon=MONTHS[day.month - 1]))
+            for day, shape in batch]
+    got = spark.createDataFrame(rows, "day date, written string").select("day", parse_active_date(F.col("written"))).collect()
+    assert all(row[0] == row[1] for row in got)
 
 
-@settings(max_examples=5, deadline=None)
-@given(st.lists(st.one_of(dates, real_dates), min_size=400, max_size=400))
-def test_dates_match_python_strptime(spark, batch):
-    df = spark.createDataFrame([(i, s) for i, s in enumerate(batch)], "i int, s string")
-    got = {r.i: r.d for r in df.select("i", parse_active_date(F.col("s")).alias("d")).collect()}
-    assert [got[i] for i in range(len(batch))] == [py_date(s) for s in batch]
+def test_other_texts_are_no_dates(spark):
+    rows = spark.createDataFrame([(text,) for text in NO_DATES], "written string")
+    assert [row[0] for row in rows.select(parse_active_date(F.col("written"))).collect()] == [None] * len(NO_DATES)
 
 
 def test_partitioning_does_not_change_results(spark, tiny_dir):

@@ -186,3 +186,26 @@ def test_empty_run_writes_nothing(spark, tiny_dir):
     paths = write_run(spark, tiny_dir, out, run_id=21)
     assert not os.path.exists(out)
     assert paths["member_roster"] == os.path.join(tiny_dir, "member_roster.parquet")
+
+
+def test_a_new_run_is_opened_in_the_ledger(spark):
+    import datetime as dt
+    from rosterlens.operators.history import closed_ledger
+    now = dt.datetime(2026, 5, 1)
+    ledger = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), "m", "v1", None, "in_progress", None),
+                                    (2, dt.datetime(2026, 2, 1), "m", "v1", 5, "completed", "kept")],
+                                   "run_id long, run_timestamp timestamp, model_name string, prompt_version string, "
+                                   "records_processed long, status string, notes string")
+    updates = spark.createDataFrame([(1, "m", "v1", 3, "completed", "a"), (9, None, None, 4, "completed", "b")],
+                                    "run_id long, model_name string, prompt_version string, records_processed long, "
+                                    "status string, notes string")
+    got = {r.run_id: (r.run_timestamp, r.records_processed, r.notes) for r in closed_ledger(ledger, updates, now).collect()}
+    assert got == {1: (dt.datetime(2026, 1, 1), 3, "a"), 2: (dt.datetime(2026, 2, 1), 5, "kept"), 9: (now, 4, "b")}
+
+
+def test_link_ids_come_from_the_skill_dimension(spark, odd_dir):
+    from rosterlens.plans import store_jobs
+    names = store_jobs.skill_dimension(spark, odd_dir)
+    for run in (21, 25):
+        links = store_jobs.member_skill_bridge(spark, odd_dir, run_id=run)
+        assert links.join(names, "skill_id", "left_anti").count() == 0
