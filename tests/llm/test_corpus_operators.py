@@ -104,6 +104,23 @@ def test_repeated_passages_stay_once(spark):
     assert left.columns == [*copies.columns, "n_removed"] and {row["text"] for row in left.collect()} == {texts[0]}
 
 
+def test_passages_of_short_lines_go_whole(spark):
+    """Lines on both sides differ from host to host; blank lines may stand inside a passage."""
+    passages = [[sentence(RNG.randint(26, 39) if n == 2 else RNG.randint(18, 39)) for _ in range(n)] for n in (2, 3, 4, 5) for _ in range(5)]
+    own = [[sentence(RNG.randint(3, 30)) for _ in range(4)] for _ in range(60)]
+    texts = ["\n".join([*own[k][:2], *([] if k < 40 else [""]), *passages[k % 20], *own[k][2:]]) for k in range(60)]
+    got = [row["text"] for row in line_dedup.drop_repeated_passages(spark.createDataFrame(rows_of(texts), SCHEMA))
+           .orderBy("doc_id").collect()]
+    assert got[:20] == texts[:20]
+    assert [text.replace("\n\n", "\n") for text in got[20:]] == ["\n".join(lines) for lines in own[20:]]
+
+
+def test_lines_repeated_side_by_side_keep_one_run(spark):
+    texts = ["\n".join(["same words"] * 60), sentence(9)]
+    got = line_dedup.drop_repeated_passages(spark.createDataFrame(rows_of(texts), SCHEMA)).orderBy("doc_id").collect()
+    assert set(got[0]["text"].split("\n")) == {"same words"} and got[1]["text"] == texts[1]
+
+
 def test_chunks_give_the_text_back(spark):
     texts = ["\n".join(sentence(RNG.choice([1, 3, 50])) for _ in range(RNG.randint(1, 30))) for _ in range(30)] + ["", "\n\n"]
     rows = spark.createDataFrame(rows_of(texts), SCHEMA)
