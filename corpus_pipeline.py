@@ -23,10 +23,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages that an earlier document has; n_chars follows the text.
 
-    Documents that repeat another almost wholly are left to the next stage, which
+    Documents that repeat one other almost wholly are left to the next stage, which
     keeps one of them. A document that consisted of repeated passages alone goes.
     """
-    cleaned = line_dedup.drop_repeated_passages(docs, copy_share=0.8)
+    # The next stage links documents with 80 % of their runs of five words in common. Each differing
+    # line also changes the runs at its edges, so lines have to agree by more than that.
+    cleaned = line_dedup.drop_repeated_passages(docs, copy_share=0.95)
     return (cleaned.where("n_removed = 0 or text <> ''")
             .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(*docs.columns))

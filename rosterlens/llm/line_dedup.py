@@ -117,37 +117,48 @@ def _cut(lines: Column, ends: Column) -> Column:
     return F.transform(ends, chunk)
 
 
+def _distinct_chars(text: Column) -> Column:
+    """Length of a text with each of its lines counted once."""
+    return F.char_length(F.array_join(F.array_distinct(F.split(text, "\n", -1)), ""))
+
+
 def drop_repeated_passages(docs: DataFrame, copy_share: float | None = None) -> DataFrame:
     """Remove repeated runs of lines with 50 words or more, and repeated chunks; the first occurrence stays.
 
     Returns every row of ``docs`` (doc_id, text and any other columns) with its
     text cleaned and the column n_removed, the lines taken out. First is the
     smallest doc_id, then the earliest place. A text whose lines all go becomes
-    empty; null stays null. With ``copy_share``, a document of which at least
-    that share of characters repeats is a copy rather than a host of passages,
-    and is left whole for document deduplication. Ids are expected to be unique;
+    empty; null stays null. With ``copy_share``, a document is left whole for
+    document deduplication if all it repeats first stands in one other document
+    and makes up at least that share of both together. Ids are expected to be unique;
     rows that share one lose the same places.
     """
-    passages = (docs.where("text is not null")
-                .select("doc_id", F.explode(line_passages(F.col("text"))).alias("passage"))
-                .select("doc_id", "passage.*", F.xxhash64("passage.body").alias("key")))
+    size = F.lit(0) if copy_share is None else _distinct_chars(F.col("text"))
+    passages = (docs.where("text is not null").select("doc_id", "text", size.alias("size"))
+                .select("doc_id", "size", F.explode(line_passages(F.col("text"))).alias("passage"))
+                .select("doc_id", "size", "passage.*", F.xxhash64("passage.body").alias("key")))
     repeated = materialize(passages.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "repeated-keys")
     seen = key_bitmap(repeated, "key", BITMAP_WORDS)
     likely = materialize(passages.where(may_contain(seen, F.col("key"), BITMAP_WORDS)), "repeated-passages")
     # Grouping by the body compares whole texts, so equal hashes alone remove nothing.
-    first = (likely.groupBy("key", "body").agg(F.min(F.struct("doc_id", "begin", "end")).alias("first"), F.count("*").alias("times"))
+    first = (likely.groupBy("key", "body").agg(F.min(F.struct("doc_id", "begin", "end", "size")).alias("first"), F.count("*").alias("times"))
              .where("times > 1").select("key", F.col("body").alias("first_body"), "first"))
     # Runs of equal lines overlap their own first occurrence, which stays whole.
     later = likely.join(first, "key").where((F.col("body") == F.col("first_body")) & (
         (F.col("doc_id") != F.col("first.doc_id")) | (F.col("begin") > F.col("first.end"))))
-    gone = later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("begin", "end")))).alias("_gone"))
+    gone = later.groupBy("doc_id").agg(
+        F.array_distinct(F.flatten(F.collect_list(F.sequence("begin", "end")))).alias("_gone"),
+        F.min("first.doc_id").alias("_source"), F.max("first.doc_id").alias("_last_source"), F.max("first.size").alias("_source_size"))
     marked = docs.join(gone, "doc_id", "left")
     cleaned = let(F.split("text", "\n", -1), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda at: F.get(lines, at)), "\n"))
     marked = marked.withColumn("_cleaned", F.when(F.col("_gone").isNotNull(), cleaned))
     if copy_share is not None:
-        host = F.char_length("_cleaned") > F.char_length("text") * (1 - copy_share)
-        marked = marked.withColumn("_cleaned", F.when(host, F.col("_cleaned")))
+        size = _distinct_chars(F.col("text"))
+        common = size - _distinct_chars(F.col("_cleaned"))
+        copy = ((F.col("_source") == F.col("_last_source")) & (F.col("_source") != F.col("doc_id"))
+                & (common >= (size + F.col("_source_size") - common) * copy_share))
+        marked = marked.withColumn("_cleaned", F.when(~copy, F.col("_cleaned")))
     return (marked.withColumn("text", F.coalesce("_cleaned", "text"))
             .withColumn("n_removed", F.when(F.col("_cleaned").isNotNull(), F.size("_gone")).otherwise(0))
             .select(*docs.columns, "n_removed"))
