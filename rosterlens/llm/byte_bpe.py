@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-
-import numpy as np
+from functools import cached_property
 
 # How this family of vocabularies parts a text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,7 +31,6 @@ class ByteBpe:
 
     def __init__(self, vocabulary: bytes, marks: bool):
         import tiktoken
-        from tokenizers import Tokenizer
 
         described, letters = json.loads(vocabulary), byte_letters()
         special = {token["content"]: token["id"] for token in described["added_tokens"]}
@@ -40,14 +38,20 @@ class ByteBpe:
                         for entry, number in described["model"]["vocab"].items() if entry not in special}
         self.quick = tiktoken.Encoding("byte_bpe", pat_str=WORDS, special_tokens=special,
                                        mergeable_ranks={entry: number for number, entry in self.entries.items()})
-        self.allowed = set(special) if marks else set()
-        self.thorough = Tokenizer.from_str(vocabulary.decode("utf-8"))
-        self.thorough.encode_special_tokens = not marks
+        self.vocabulary, self.marks = vocabulary, marks
+
+    @cached_property
+    def thorough(self):
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_str(self.vocabulary.decode("utf-8"))
+        library.encode_special_tokens = not self.marks
+        return library
 
-    def ids(self, text: str) -> np.ndarray:
+    def ids(self, text: str) -> list[int]:
         """Ids of a whole text, without begin or end marks."""
         if len(text) > LONG_BLANK and BLANK.search(text):
-            found = self.thorough.encode(text, add_special_tokens=False).ids
-        else:
-            found = self.quick.encode(text, allowed_special=self.allowed, disallowed_special=())
-        return np.array(found, dtype=np.uint32)
+            return self.thorough.encode(text, add_special_tokens=False).ids
+        if not self.marks:
+            return self.quick.encode_ordinary(text)
+        return self.quick.encode(text, allowed_special="all")

@@ -94,7 +94,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = SEQUENCE
         for batch in batches:
             rows = []
             for row, text in zip(batch.column(0), batch.column(1)):
-                ids = np.append(encoder.ids(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
+                ids = np.array([*encoder.ids(text.as_py() or ""), end_id], dtype="<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = end - capacity if piece else 0

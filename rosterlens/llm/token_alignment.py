@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from itertools import accumulate
 from pathlib import Path
@@ -26,56 +27,76 @@ from rosterlens.sources.tables import read_table
 
 # A link is stored as one number: the id of the first vocabulary, then that of the second in this many bits.
 SECOND_BITS = 24
+WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
+INNER_SPACE = re.compile("[^▁]▁")
+# A worker forgets the words that it has met once they have more characters than this together.
+MOST_CHARS = 1_200_000
+ROWS_PER_STEP = 1000
 
 
 class Aligner:
-    """Aligns the tokens of a byte-level BPE vocabulary (A) with those of a sentencepiece model (B)."""
+    """Aligns the tokens of a byte-level BPE vocabulary (A) with those of a sentencepiece model (B).
+
+    No token of either reaches over a single space between two words, so a text is
+    aligned word by word, and words met before are remembered.
+    """
 
     def __init__(self, vocabulary: bytes, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self.first = ByteBpe(vocabulary, marks=False)
         self.second = SentencePieceProcessor(model_proto=model)
-        self.first_bytes = self.first.entries
         self.second_bytes = [self.piece_bytes(k) for k in range(self.second.get_piece_size())]
-        self.first_names = {number: str(number) for number in self.first_bytes}
-        self.second_names = [str(number) for number in range(len(self.second_bytes))]
+        self.by_word = not any(INNER_SPACE.search(self.second.id_to_piece(k)) for k in range(len(self.second_bytes)))
+        self.known: dict[str, tuple | None] = {}
+        self.known_chars = 0
 
     def piece_bytes(self, number: int) -> bytes:
         piece = self.second.id_to_piece(number)
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(number) else piece.replace("▁", " ").encode("utf-8")
 
-    def tokens(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids of both for a space and the text; none if either loses or changes a byte."""
-        if not text:
-            return [], []
-        first, second = self.first.ids(" " + text).tolist(), self.second.encode(text)
-        read = (" " + text).encode("utf-8")
-        if (b"".join(map(self.first_bytes.__getitem__, first)) != read
-                or b"".join(map(self.second_bytes.__getitem__, second)) != read):
-            return [], []
-        return first, second
-
-    def slices(self, first: list[int], second: list[int]) -> Iterator[tuple[int, int]]:
-        """For each offset where tokens of both end, in order, how many tokens of each end up to it."""
-        first_ends = dict(zip(accumulate(len(self.first_bytes[k]) for k in first), range(1, len(first) + 1)))
-        second_ends = dict(zip(accumulate(len(self.second_bytes[k]) for k in second), range(1, len(second) + 1)))
-        for end in sorted(first_ends.keys() & second_ends.keys()):
-            yield first_ends[end], second_ends[end]
+    def align_tokens(self, read: bytes, first: list[int], second: list[int]) -> tuple[int, int, str, list[int]] | None:
+        """Token counts of both, the groups as text (``a1,a2|b1;a3|b2,b3``), and the links.
 
-    def align(self, text: str) -> tuple[int, int, str, list[int]]:
-        """Token counts of both, the groups as text (``a1,a2|b1;a3|b2,b3``), and the links."""
-        first, second = self.tokens(text)
-        first_names = [self.first_names[k] for k in first]
-        second_names = [self.second_names[k] for k in second]
+        None if the tokens of either don't give back the bytes that were ``read``.
+        """
+        first_bytes, second_bytes = [self.first.entries[k] for k in first], [self.second_bytes[k] for k in second]
+        if b"".join(second_bytes) != read or b"".join(first_bytes) != read:
+            return None
+        first_ends = dict(zip(accumulate(map(len, first_bytes)), range(1, len(first) + 1)))
+        second_ends = dict(zip(accumulate(map(len, second_bytes)), range(1, len(second) + 1)))
         groups, links, a, b = [], [], 0, 0
-        for next_a, next_b in self.slices(first, second):
-            groups.append(",".join(first_names[a:next_a]) + "|" + ",".join(second_names[b:next_b]))
+        for end in sorted(first_ends.keys() & second_ends.keys()):
+            next_a, next_b = first_ends[end], second_ends[end]
             # No token is without bytes, so only the last of each side end together.
-            links.append(first[next_a - 1] << SECOND_BITS | second[next_b - 1])
+            last_a, last_b = first[next_a - 1], second[next_b - 1]
+            links.append(last_a << SECOND_BITS | last_b)
+            if next_a - a == next_b - b == 1:
+                groups.append(f"{last_a}|{last_b}")
+            else:
+                groups.append(",".join(map(str, first[a:next_a])) + "|" + ",".join(map(str, second[b:next_b])))
             a, b = next_a, next_b
         return len(first), len(second), ";".join(groups), links
 
+    def learn(self, parts: list[str]) -> None:
+        """Align a space and each of ``parts``, and remember the results."""
+        for part, second in zip(parts, self.second.encode(parts, num_threads=1)):
+            self.known[part] = self.align_tokens((" " + part).encode("utf-8"), self.first.ids(" " + part), second)
+            self.known_chars += len(part)
+
+    def align(self, text: str | None) -> tuple[int, int, str, list[int]]:
+        """``align_tokens`` of a space and a whole text; nothing for a text without tokens."""
+        parts = (WORD_GAP.split(text) if self.by_word else [text]) if text else []
+        self.learn([part for part in set(parts) if part not in self.known])
+        found = [self.known[part] for part in parts]
+        if self.known_chars > MOST_CHARS:
+            self.known.clear()
+            self.known_chars = 0
+        if None in found:
+            return 0, 0, "", []
+        return (sum(part[0] for part in found), sum(part[1] for part in found), ";".join([part[2] for part in found]),
+                [link for part in found for link in part[3]])
+
 
 def align_documents(docs: DataFrame, vocabulary_path: str, model_path: str, with_groups: bool = True) -> DataFrame:
     """Groups and links of every document (doc_id, text) under both tokenizers.
@@ -94,15 +115,15 @@ def align_documents(docs: DataFrame, vocabulary_path: str, model_path: str, with
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = kept(("aligner", vocabulary, model), lambda: Aligner(vocabulary, model))
-        for batch in batches:
+        for batch in (batch.slice(at, ROWS_PER_STEP) for batch in batches for at in range(0, batch.num_rows, ROWS_PER_STEP)):
             rows = []
             for row, text in zip(batch.column(0), batch.column(1)):
                 n_a, n_b, groups, links = aligner.align(text.as_py())
                 digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
                 rows.append((row.as_py(), n_a, n_b, len(links), digest, np.array(links, dtype=np.int64),
                              groups if with_groups else None))
-            columns = list(zip(*rows)) or [()] * len(fields)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields)], [n for n, _ in fields])
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, (_, kind) in zip(zip(*rows), fields)],
+                                             [name for name, _ in fields])
 
     return (docs.select("doc_id", "text").mapInArrow(aligned, schema + (", groups string" if with_groups else ""))
             .withColumnRenamed("row", "doc_id"))

@@ -56,7 +56,7 @@ def test_byte_bpe_gives_the_ids_of_its_library_for_every_character(vocabulary):
     texts = ["".join(letters[at:at + 300]) for at in range(0, len(letters), 300)]
     texts += ["x <|endoftext|> y", "\n" * 60_000 + "x", "ab1" * 50_000]
     for text, expected in zip(texts, library_ids(vocabulary[0], texts, marks=True)):
-        assert encoder.ids(text).tolist() == expected
+        assert encoder.ids(text) == expected
 
 
 def test_plan_is_best_fit_decreasing():
