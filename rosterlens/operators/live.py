@@ -8,10 +8,10 @@ seconds apart, plus ``rate_limit_wait`` seconds after an HTTP 429, and
 ``pace`` seconds pass between lines. The number
 of partitions bounds the number of concurrent calls.
 
-The attempts are written once per run (a lost executor may repeat calls of
-its unfinished task, but only committed output is read back), and the
-results come from the same settle aggregate as replayed replies, so live and
-replayed enrichment cannot disagree.
+Attempts are appended to the run's log every few lines. A job that is started
+again reads the log first and asks only what it leaves open. The results come
+from the same settle aggregate as replayed replies, so live and replayed
+enrichment cannot disagree.
 """
 
 from __future__ import annotations
@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from rosterlens.functions.replies import attempt_succeeds
+from rosterlens.operators.attempts import latest_attempts, open_lines, read_attempt_log
 from rosterlens.operators.enrichment import settle
+from rosterlens.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -71,10 +73,10 @@ class HttpChatBackend:
 
 
 def call_with_retries(backend, run_id, row_id, messages, max_attempts=3, retry_wait=1.0,
-                      rate_limit_wait=2.0, sleep=time.sleep, clock=time.time):
-    """Attempt rows for one line, stopping at the first usable answer."""
+                      rate_limit_wait=2.0, sleep=time.sleep, clock=time.time, made=0):
+    """Attempt rows for one line, stopping at the first usable answer; ``made`` attempts were made before."""
     rows = []
-    for attempt in range(1, max_attempts + 1):
+    for attempt in range(made + 1, max_attempts + 1):
         started = clock()
         status, content, error = backend.complete(messages)
         finished = clock()
@@ -91,7 +93,7 @@ def call_with_retries(backend, run_id, row_id, messages, max_attempts=3, retry_w
 def enrichment_attempts(prompts: DataFrame, backend_factory, run_id: int, *, concurrency: int = 4,
                         max_attempts: int = 3, retry_wait: float = 1.0, rate_limit_wait: float = 2.0,
                         pace: float = 0.0) -> DataFrame:
-    """Call the backend for every (row_id, messages) row; one output row per attempt.
+    """Call the backend for every (row_id, messages, made) row; one output row per attempt.
 
     ``backend_factory`` is called once per partition on the executor and must
     return an object with ``complete(messages) -> (status, content, error)``.
@@ -100,10 +102,10 @@ def enrichment_attempts(prompts: DataFrame, backend_factory, run_id: int, *, con
         backend = backend_factory()
         for batch in batches:
             out = []
-            for row_id, messages in zip(batch["row_id"], batch["messages"]):
+            for row_id, messages, made in zip(batch["row_id"], batch["messages"], batch["made"]):
                 msgs = [{"role": m["role"], "content": m["content"]} for m in messages]
                 out.extend(call_with_retries(backend, int(run_id), int(row_id), msgs, max_attempts,
-                                             retry_wait, rate_limit_wait))
+                                             retry_wait, rate_limit_wait, made=int(made)))
                 if pace:
                     time.sleep(pace)
             frame = pd.DataFrame(out, columns=[f.name for f in ATTEMPT_SCHEMA.fields[1:]])
@@ -115,15 +117,30 @@ def enrichment_attempts(prompts: DataFrame, backend_factory, run_id: int, *, con
     return attempts.select(reply_id.alias("reply_id"), *schema.fieldNames())
 
 
-def enrich_live(prompts: DataFrame, backend_factory, run_id: int, attempts_path: str, **options) -> DataFrame:
-    """Record every attempt of the run once, then settle them into one result per line.
+def enrich_live(prompts: DataFrame, backend_factory, run_id: int, attempts_path: str, *, concurrency: int = 4,
+                lines_per_commit: int = 25, max_attempts: int = 3, **options) -> DataFrame:
+    """Ask the model for every line (row_id, messages) of the run and settle the answers into one result per line.
 
-    Raises ConnectionError when no attempt got a response, so that an endpoint
-    that is down replaces no stored persona.
+    Each of the ``concurrency`` tasks stores its attempts after ``lines_per_commit`` lines. Started again
+    with the same ``attempts_path``, the job asks nothing that is stored there: lines with a usable
+    answer are done, others go on with their next attempt. Raises ConnectionError when the first
+    lines get no response at all, so that an endpoint that is down replaces no stored persona.
     """
     spark = prompts.sparkSession
-    enrichment_attempts(prompts, backend_factory, run_id, **options).write.mode("overwrite").parquet(attempts_path)
-    attempts = spark.read.parquet(attempts_path)
-    if not attempts.isEmpty() and attempts.where("http_status is not null").isEmpty():
-        raise ConnectionError("the model endpoint answered no request; nothing was settled")
-    return settle(attempts)
+
+    def stored() -> DataFrame:
+        return latest_attempts(read_attempt_log(spark, attempts_path, ATTEMPT_SCHEMA).where(F.col("run_id") == int(run_id)))
+
+    waiting = materialize(open_lines(prompts, stored(), max_attempts), "open-lines")
+    waves, heard = -(-waiting.count() // (concurrency * lines_per_commit)), False
+    for wave in range(waves):
+        part = waiting.where(F.pmod(F.xxhash64("row_id"), F.lit(waves)) == wave)
+        # With this committer a finished task's file stays when another task fails.
+        (enrichment_attempts(part, backend_factory, run_id, concurrency=concurrency, max_attempts=max_attempts, **options)
+         .write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(attempts_path))
+        if not heard:
+            asked = stored().agg(F.count("*").alias("all"), F.count("http_status").alias("heard")).first()
+            heard = asked["heard"] > 0
+            if asked["all"] and not heard:
+                raise ConnectionError("the model endpoint answered no request; nothing was settled")
+    return settle(stored())

@@ -19,8 +19,9 @@ def _unescape_braces(part: Column) -> Column:
     return F.replace(F.replace(part, F.lit("{{"), F.lit("{")), F.lit("}}"), F.lit("}"))
 
 
-def render_prompts(accepted: DataFrame, prompt_versions: DataFrame, prompt_version: str = "v1.0") -> DataFrame:
-    """Two messages (system, user) per accepted line for the chosen prompt version."""
+def render_prompts(accepted: DataFrame, prompt_versions: DataFrame, prompt_version: str = "v1.0",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Two messages (system, user) per accepted line for the chosen prompt version, beside the columns to ``keep``."""
     chosen = prompt_versions.where(F.col("prompt_version") == F.lit(prompt_version))
     system = chosen.select(F.max("system_context")).scalar()
     parts = chosen.select(F.max(F.split(F.col("enrichment_prompt"), r"\{bio\}", 2))).scalar()
@@ -29,4 +30,4 @@ def render_prompts(accepted: DataFrame, prompt_versions: DataFrame, prompt_versi
     messages = F.array(
         F.struct(F.lit("system").alias("role"), system.alias("content")),
         F.struct(F.lit("user").alias("role"), user.alias("content")))
-    return accepted.where(system.isNotNull()).select("row_id", messages.alias("messages"))
+    return accepted.where(system.isNotNull()).select("row_id", *keep, messages.alias("messages"))

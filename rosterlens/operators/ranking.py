@@ -18,9 +18,11 @@ from rosterlens.session import materialize
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
-                stage_input: bool = False) -> DataFrame:
+                stage_input: bool = False, rank_type: str = "int") -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... following ``order``, which must be a total order.
 
+    Numbers that have to go beyond 2,147,483,647 need the ``rank_type`` long.
+
     The range partitioner samples its input before sorting it, which runs the
     upstream plan once more; ``stage_input`` writes the input first so an
     expensive upstream (cleaning, joins of a whole run) is computed once.
@@ -41,7 +43,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
         running += n
     offsets = placed.sparkSession.createDataFrame(rows, "_part int, _off long")
     in_part = F.col("_seq") - F.shiftleft(F.col("_part").cast("long"), 33)
-    position = (F.col("_off") + in_part + F.lit(1)).cast("int").alias(rank_col)
+    position = (F.col("_off") + in_part + F.lit(1)).cast(rank_type).alias(rank_col)
     return placed.join(F.broadcast(offsets), "_part").select(position, *columns)
 
 

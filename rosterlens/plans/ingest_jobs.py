@@ -94,8 +94,7 @@ def ingest_profile_files(spark, csv_path: str, out_dir: str) -> dict:
     values kept; the returned dict holds the counts report as a row.
     """
     lines = read_profile_csv(spark, csv_path)
-    lines = global_rank(lines, [F.col("file_path").asc(), F.col("line_no").asc()], "row_id")
-    lines = lines.withColumn("row_id", F.col("row_id").cast("long"))
+    lines = global_rank(lines, [F.col("file_path").asc(), F.col("line_no").asc()], "row_id", rank_type="long")
     return write_ingest(lines, out_dir)
 
 

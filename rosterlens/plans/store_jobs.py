@@ -60,7 +60,8 @@ class RunInputs:
     @property
     def results(self) -> DataFrame:
         if self._results is None:
-            self._results = materialize(H.run_results_by_member(self.settled, self.accepted, self.members),
+            members = self._members or H.member_ids(self.table("member_roster"), self.accepted)
+            self._results = materialize(H.run_results_by_member(self.settled, self.accepted, members),
                                         f"results-run-{self.run_id}")
         return self._results
 
@@ -256,12 +257,12 @@ def load_enrich_store_run(spark, tables_dir, run_id=DEFAULT_RUN, now=DEFAULT_NOW
     """Whole run: ingest, upsert, enrich (replayed backend), store, then summarise from the written store."""
     out_dir = out_dir or scratch_path(spark, "store")
     paths = write_run(spark, tables_dir, out_dir, run_id, now)
-    return summarise_written_run(spark, paths, run_id)
+    return summarise_run({name: spark.read.parquet(path) for name, path in paths.items()}, run_id)
 
 
-def summarise_written_run(spark, paths: dict, run_id: int) -> DataFrame:
-    """run_summary's sections computed from a run's written store tables."""
-    ledger = spark.read.parquet(paths["run_ledger"]).where(F.col("run_id") == F.lit(int(run_id)))
+def summarise_run(store: dict[str, DataFrame], run_id: int) -> DataFrame:
+    """run_summary's sections computed from the store tables after the run."""
+    ledger = store["run_ledger"].where(F.col("run_id") == F.lit(int(run_id)))
     counts = ledger.select(
         F.regexp_extract("notes", r"Enriched: (\d+)", 1).cast("long").alias("enriched"),
         F.regexp_extract("notes", r"Failed: (\d+)", 1).cast("long").alias("failed"))
@@ -271,9 +272,7 @@ def summarise_written_run(spark, paths: dict, run_id: int) -> DataFrame:
         F.struct(F.lit("enriched").alias("label"), F.col("enriched").alias("count")),
         F.struct(F.lit("failed").alias("label"), F.col("failed").alias("count")))).alias("r")).select(
         F.lit("run").alias("section"), "r.label", "r.count", nullv.alias("value"))
-    personas = spark.read.parquet(paths["persona_history"])
-    links = spark.read.parquet(paths["member_skill_links"])
-    catalog = spark.read.parquet(paths["skill_catalog"])
+    personas, links, catalog = (store[name] for name in ("persona_history", "member_skill_links", "skill_catalog"))
     persona_rows = R.persona_summary(personas).select(
         F.lit("persona").alias("section"), F.col("persona_type").alias("label"),
         F.col("member_count").alias("count"), F.col("avg_confidence").alias("value"))
