@@ -26,7 +26,8 @@ PROBES = 3
 LEAST_SHARE = 2e-5
 # ... and is no more than so many times rarer there than in the language where it is most common.
 RARER = 5.0
-MOST_LANGUAGES = 63
+# Languages whose bits share one mask.
+MASK_BITS = 63
 
 
 def _letters() -> np.ndarray:
@@ -57,10 +58,10 @@ def _probes(grams: np.ndarray) -> list[np.ndarray]:
 
 
 def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and bit-sliced filter from the columns text and lang; rows without either are ignored.
+    """Languages, those with most text first, and the bit-sliced filter, from the columns text and lang.
 
-    Only the filter, of fixed size, reaches the driver. Up to 63 languages, the ones
-    with most text.
+    Rows without either are ignored. The filter has a row of masks for every 63 languages;
+    only it reaches the driver.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -72,35 +73,39 @@ def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
                .mapInPandas(count, "lang string, gram long, times long")
                .groupBy("lang", "gram").agg(F.sum("times").alias("times")).persist())
     totals = counted.groupBy("lang").agg(F.sum("times").alias("total"))
-    langs = sorted(row["lang"] for row in totals.orderBy(F.desc("total"), "lang").limit(MOST_LANGUAGES).collect())
+    langs = [row["lang"] for row in totals.orderBy(F.desc("total"), "lang").collect()]
+    sliced = np.zeros((-(-len(langs) // MASK_BITS), POSITIONS), dtype=np.int64)
     if not langs:
-        return [], np.zeros(POSITIONS, dtype=np.int64)
+        return [], sliced
     share = F.col("times") / F.col("total")
-    known = (counted.join(F.broadcast(totals.where(F.col("lang").isin(langs))), "lang").where(share >= LEAST_SHARE)
+    known = (counted.join(F.broadcast(totals), "lang").where(share >= LEAST_SHARE)
              .withColumn("share", share).withColumn("most", F.max("share").over(Window.partitionBy("gram")))
              .where(F.col("share") * RARER >= F.col("most")))
-    bits = F.call_function("shiftleft", F.lit(1).cast("long"), F.array_position(F.array(*map(F.lit, langs)), F.col("lang")).cast("int") - 1)
+    number = F.array_position(F.array(*map(F.lit, langs)), F.col("lang")).cast("int") - 1
+    bits = F.call_function("shiftleft", F.lit(1).cast("long"), number % MASK_BITS)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in _probes(batch["gram"].to_numpy(np.int64).view(np.uint64)):
-                yield pd.DataFrame({"at": at, "mask": batch["mask"]})
+                yield pd.DataFrame({"row": batch["row"], "at": at, "mask": batch["mask"]})
 
-    masks = (known.groupBy("gram").agg(F.bit_or(bits).alias("mask")).mapInPandas(place, "at long, mask long")
-             .groupBy("at").agg(F.bit_or("mask").alias("mask")).toPandas())
+    masks = (known.groupBy("gram", F.floor(number / MASK_BITS).alias("row")).agg(F.bit_or(bits).alias("mask"))
+             .mapInPandas(place, "row long, at long, mask long")
+             .groupBy("row", "at").agg(F.bit_or("mask").alias("mask")).toPandas())
     counted.unpersist()
-    sliced = np.zeros(POSITIONS, dtype=np.int64)
-    sliced[masks["at"].to_numpy(np.int64)] = masks["mask"]
+    sliced[masks["row"].to_numpy(np.int64), masks["at"].to_numpy(np.int64)] = masks["mask"]
     return langs, sliced
 
 
 def predict_language(text: Column, langs: list[str], sliced: np.ndarray) -> Column:
     """(lang, score) of a text: the language with most known trigrams and its share of all languages' hits.
 
-    Null texts and texts without a letter give ``und`` with score 0, as does a
-    text that no language knows. On a tie the first language in order wins.
+    Null texts and texts without a letter give ``und`` with score 0. On a tie the first
+    language in order wins, also where no language knows any trigram; the score is 0 then. So
+    without learned languages every text gives ``und``.
     """
-    chance = np.array([((sliced >> k) & 1).mean() ** PROBES for k in range(len(langs))])
+    places = [divmod(k, MASK_BITS) for k in range(len(langs))]
+    chance = np.array([((sliced[row] >> bit) & 1).mean() ** PROBES for row, bit in places])
 
     @F.pandas_udf("lang string, score double")
     def decide(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -112,13 +117,13 @@ def predict_language(text: Column, langs: list[str], sliced: np.ndarray) -> Colu
                     found.append(("und", 0.0))
                     continue
                 first, *more = _probes(grams)
-                masks = sliced[first]
+                masks = sliced[:, first]
                 for at in more:
-                    masks = masks & sliced[at]
-                hits = np.array([np.count_nonzero(masks & (1 << k)) for k in range(len(langs))])
+                    masks = masks & sliced[:, at]
+                hits = np.array([np.count_nonzero(masks[row] & (1 << bit)) for row, bit in places])
                 true = np.maximum(0, (hits - len(grams) * chance) / (1 - np.minimum(chance, 0.99)))
                 best = int(np.argmax(true))
-                found.append((langs[best], float(true[best] / true.sum())) if true[best] > 0 else ("und", 0.0))
+                found.append((langs[best], float(true[best] / max(true.sum(), 1e-9))))
             yield pd.DataFrame(found, columns=["lang", "score"])
 
     return decide(text)

@@ -3,7 +3,8 @@
 Terms and stems that mark toxic texts are learned from labelled rows and kept in
 a trie. A Levenshtein automaton runs over the trie: its state is the set of
 (node, edits) pairs that the letters read so far can reach, so terms are found with
-their slips of the pen at the cost of a dictionary lookup per letter. A window
+a letter changed, added, left out or swapped with the next one, at the cost of a
+dictionary lookup per letter. A window
 around each hit tells quotation and report from abuse. A logistic model over
 these counts gives the score.
 """
@@ -19,11 +20,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.session import materialize
 from rosterlens.sources.tables import read_table
 
-# Labelled rows to learn from, and terms kept; both bound what the driver holds.
+# Labelled rows to learn from; this bounds the terms, too.
 TRAINING_ROWS = 8_000
-MOST_TERMS = 2_000
 LONGEST_STEM = 12
 MOST_STATES = 200_000
 WORD = re.compile(r"[^\W\d_]+|[\"“”„«»]")
@@ -54,6 +55,7 @@ class Lexicon:
                 # Short terms must match exactly, longer ones may have one slip.
                 self.edits[node] = max(self.edits[node], int(len(term.rstrip(END)) >= 5))
             self.weights[node] = weight
+        self.edits[0] = max(self.edits)
         self.steps: dict[tuple[frozenset, str], frozenset] = {}
         self.begin = self._closed({(0, 0)})
 
@@ -67,14 +69,20 @@ class Lexicon:
     def _step(self, state: frozenset, char: str) -> frozenset:
         reached = set()
         for node, slips in state:
+            if isinstance(slips, str):  # two swapped letters, of which the second is due
+                if slips == char:
+                    reached.add((node, 1))
+                continue
             if node and self.weights[node] and END not in self.children[node]:
                 reached.add((node, slips))  # a stem stays found whatever follows
             for letter, child in self.children[node].items():
                 if letter == char:
                     reached.add((child, slips))
-                elif slips == 0 and node and letter != END and self.edits[child]:
+                elif slips == 0 and END not in (letter, char) and self.edits[child]:
                     reached.add((child, 1))
-            if slips == 0 and node and self.edits[node] and char != END:
+                    if char in self.children[child]:
+                        reached.add((self.children[child][char], letter))
+            if slips == 0 and self.edits[node] and char != END:
                 reached.add((node, 1))
         return self._closed(reached) if char != END else frozenset(reached)
 
@@ -93,7 +101,8 @@ class Lexicon:
                 return 0.0, 0.0
         best = [0.0, 0.0]
         for node, slips in state:
-            best[slips] = max(best[slips], self.weights[node])
+            if not isinstance(slips, str):
+                best[slips] = max(best[slips], self.weights[node])
         return best[0], best[1] if not best[0] else 0.0
 
 
@@ -124,16 +133,14 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
                 words = {word + END for word in WORD.findall((text or "").lower()) if len(word) > 2}
                 seen[int(toxic)].update({word[:k] for word in words for k in range(3, min(len(word), LONGEST_STEM) + 1)}
                                         | {word for word in words if len(word) <= 20})
-            terms = sorted(seen[1])
-            yield pd.DataFrame({"term": terms, "toxic": [seen[1][t] for t in terms], "clean": [seen[0][t] for t in terms]})
-            rest = sorted(seen[0].keys() - seen[1].keys())
-            yield pd.DataFrame({"term": rest, "toxic": 0, "clean": [seen[0][t] for t in rest]})
+            terms = sorted(seen[0].keys() | seen[1].keys())
+            if terms:
+                yield pd.DataFrame({"term": terms, "toxic": [seen[1][t] for t in terms], "clean": [seen[0][t] for t in terms]})
 
     counted = (labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
                .mapInPandas(count, "term string, toxic long, clean long")
                .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    strong = (counted.where("toxic >= 4 and toxic >= 30 * clean")
-              .orderBy(F.desc("toxic"), "term").limit(20 * MOST_TERMS).toPandas())
+    strong = counted.where("toxic >= 4 and toxic >= 30 * clean").toPandas()
     support = dict(zip(strong["term"], strong["toxic"]))
     branch: Counter[str] = Counter()
     for term, times in support.items():
@@ -143,8 +150,7 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
     # A form below a stem that is already a term adds nothing.
     shortest = {term: times for term, times in terms.items()
                 if not any(term[:k] in terms for k in range(3, len(term)))}
-    top = sorted(shortest.items(), key=lambda item: (-item[1], item[0]))[:MOST_TERMS]
-    return {term: float(np.log1p(times)) for term, times in top}
+    return {term: float(np.log1p(times)) for term, times in sorted(shortest.items())}
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, steps: int = 500) -> np.ndarray:
@@ -179,10 +185,9 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, into: str = "toxicity")
     empty texts are scored like a text without hits. Without labelled rows of both kinds
     every score is the share of toxic rows, or 0. Rows and other columns stay.
     """
-    sample = (labelled.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-              .select("text", "toxic"))
-    terms = learn_terms(sample.repartition(8))
-    known = sample.repartition(8).select("toxic", feature_column(F.col("text"), terms).alias("features")).toPandas()
+    sample = materialize(first_by_hash(labelled.where("toxic is not null")).select("text", "toxic").repartition(8), "labelled")
+    terms = learn_terms(sample)
+    known = sample.select("toxic", feature_column(F.col("text"), terms).alias("features")).toPandas()
     if known["toxic"].nunique() < 2:
         return docs.withColumn(into, F.lit(float(known["toxic"].mean()) if len(known) else 0.0))
     weights = fit_logistic(np.stack(known["features"]), known["toxic"].to_numpy(float))
@@ -191,9 +196,18 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, into: str = "toxicity")
     return docs.withColumn(into, 1 / (1 + F.exp(-logit)))
 
 
+def first_by_hash(rows: DataFrame) -> DataFrame:
+    """At most ``TRAINING_ROWS`` rows, picked by a hash of doc_id."""
+    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+
+
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents outside the held-out fifth of ids."""
-    return docs.select("doc_id", "text").where(~held_out()).join(labels.select("doc_id", "toxic"), "doc_id")
+    """The labelled documents to learn from, outside the held-out fifth of ids.
+
+    They are picked by their ids, so only their texts are moved.
+    """
+    labelled = docs.select("doc_id").where(~held_out()).join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(first_by_hash(labelled)), "doc_id")
 
 
 def held_out() -> Column:

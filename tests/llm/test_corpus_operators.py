@@ -237,3 +237,30 @@ def test_garbled_text_is_less_likely(spark):
     got = {row["doc_id"]: row for row in pseudo_likelihood.score_documents(rows.coalesce(2)).collect()}
     assert got[300]["per_token"] < min(got[k]["per_token"] for k in range(200)) - 0.5
     assert (got[301]["n_tokens"], got[301]["log_likelihood"], got[302]["per_token"]) == (0, 0.0, None)
+
+
+def test_slips_anywhere_in_a_term_count_once():
+    lexicon = toxicity.Lexicon({"wretch$": 1.0, "low$": 1.0})
+    for word in ("xretch", "awretch", "retch", "rwetch", "wertch", "wretcx", "wretcha", "wrtch"):
+        assert lexicon.match(word) == (0.0, 1.0), word
+    for word in ("wrtcx", "rwecth", "lowx", "aow", "wretchxy"):
+        assert lexicon.match(word) == (0.0, 0.0), word
+
+
+@pytest.mark.parametrize("labels", [[], [0] * 6, [1] * 6, [0, 1], [None, 0, 1, 1]])
+def test_toxicity_with_few_or_one_sided_labels(spark, docs, labels):
+    labelled = spark.createDataFrame([(k, "vile wretch" if mark else "kind words", mark) for k, mark in enumerate(labels)],
+                                     "doc_id long, text string, toxic int")
+    scores = [row["toxicity"] for row in toxicity.score_toxicity(docs, labelled).collect()]
+    assert len(scores) == docs.count() and all(0 <= score <= 1 for score in scores)
+
+
+def test_every_text_with_a_letter_gets_a_learned_language(spark):
+    # More languages than one mask has bits, each with a letter pair of its own.
+    names = [f"l{k:03}" for k in range(130)]
+    rows = [(k, f"{chr(97 + k % 26)}{chr(97 + k // 26)}q " * 5, name) for k, name in enumerate(names)]
+    learned = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = [text for _, text, _ in rows] + ["Ωμέγα", "12 ?", None]
+    asked = spark.createDataFrame(list(enumerate(texts)), "at long, text string")
+    got = [row[0] for row in asked.orderBy("at").select(language_id.predict_language(F.col("text"), *learned)["lang"]).collect()]
+    assert got[:130] == names and got[130] in names and got[131:] == ["und", "und"]
