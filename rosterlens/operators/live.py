@@ -34,6 +34,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from rosterlens.functions.replies import attempt_succeeds
 from rosterlens.operators.attempts import latest_attempts, open_lines, read_attempt_log
 from rosterlens.operators.enrichment import settle
+from rosterlens.operators.ranking import global_rank
 from rosterlens.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -121,7 +122,7 @@ def enrich_live(prompts: DataFrame, backend_factory, run_id: int, attempts_path:
                 lines_per_commit: int = 25, max_attempts: int = 3, **options) -> DataFrame:
     """Ask the model for every line (row_id, messages) of the run and settle the answers into one result per line.
 
-    Each of the ``concurrency`` tasks stores its attempts after ``lines_per_commit`` lines. Started again
+    Each of the ``concurrency`` tasks stores its attempts after about ``lines_per_commit`` lines. Started again
     with the same ``attempts_path``, the job asks nothing that is stored there: lines with a usable
     answer are done, others go on with their next attempt. Raises ConnectionError when the first
     lines get no response at all, so that an endpoint that is down replaces no stored persona.
@@ -131,10 +132,11 @@ def enrich_live(prompts: DataFrame, backend_factory, run_id: int, attempts_path:
     def stored() -> DataFrame:
         return latest_attempts(read_attempt_log(spark, attempts_path, ATTEMPT_SCHEMA).where(F.col("run_id") == int(run_id)))
 
-    waiting = materialize(open_lines(prompts, stored(), max_attempts), "open-lines")
-    waves, heard = -(-waiting.count() // (concurrency * lines_per_commit)), False
+    waiting = materialize(global_rank(open_lines(prompts, stored(), max_attempts), [F.col("row_id")], "_k", True, "long"), "open-lines")
+    lines = concurrency * lines_per_commit
+    waves, heard = -(-waiting.count() // lines), False
     for wave in range(waves):
-        part = waiting.where(F.pmod(F.xxhash64("row_id"), F.lit(waves)) == wave)
+        part = waiting.where(F.col("_k").between(wave * lines + 1, (wave + 1) * lines))
         # With this committer a finished task's file stays when another task fails.
         (enrichment_attempts(part, backend_factory, run_id, concurrency=concurrency, max_attempts=max_attempts, **options)
          .write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(attempts_path))
