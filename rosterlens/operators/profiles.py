@@ -142,15 +142,6 @@ def filter_recent_instant(profiles: DataFrame, days: int | None, as_of=DEFAULT_A
     return profiles.where(midnight >= F.lit(cutoff))
 
 
-def has_all_skills(skills_col: str, required) -> F.Column:
-    """Every required term (lower-cased) equals some lower-cased name in the array."""
-    terms = [t.lower() for t in (required or [])]
-    if not terms:
-        return F.lit(True)
-    return F.forall(F.array(*[F.lit(t) for t in terms]),
-                    lambda t: F.exists(F.col(skills_col), lambda s: F.lower(s) == t))
-
-
 def substring_terms(terms_text: str | None) -> list[str]:
     """Comma-separated terms, trimmed, lower-cased, empties dropped."""
     return [t.strip().lower() for t in (terms_text or "").split(",") if t.strip()]
@@ -172,15 +163,31 @@ def with_skill_sets(profiles: DataFrame, links: DataFrame, catalog: DataFrame) -
             .withColumn("skills", F.coalesce("skills", F.array().cast("array<string>"))))
 
 
+def with_required_skills(profiles: DataFrame, links: DataFrame, catalog: DataFrame, required) -> DataFrame:
+    """Profiles that have every required skill, ignoring case, with all their skills.
+
+    Who has them is settled first, from the links of these skills alone; only the links of
+    those members are then gathered.
+    """
+    terms = sorted({term.lower() for term in required or []})
+    if not terms:
+        return with_skill_sets(profiles, links, catalog)
+    wanted = linked_skill_names(links, catalog.where(F.lower("skill_name").isin(terms)))
+    holders = (wanted.groupBy("member_id").agg(F.count_distinct(F.lower("skill_name")).alias("n"))
+               .where(F.col("n") == len(terms)).select("member_id"))
+    return with_skill_sets(profiles.join(holders, "member_id", "left_semi"), links.join(holders, "member_id", "left_semi"), catalog)
+
+
 def with_skill_texts(profiles: DataFrame, links: DataFrame, catalog: DataFrame) -> DataFrame:
-    texts = member_skill_texts(links, catalog)
+    """Profiles with their skills as one text; only the links of these profiles are gathered."""
+    texts = member_skill_texts(links.join(profiles.select("member_id"), "member_id", "left_semi"), catalog)
     return (profiles.join(texts, "member_id", "left")
             .withColumn("skills_text", F.coalesce("skills_text", F.lit("")))
             .withColumn("link_count", F.coalesce("link_count", F.lit(0)).cast("int")))
 
 
 def filter_skills_exact(profiles: DataFrame, links: DataFrame, catalog: DataFrame, required) -> DataFrame:
-    return with_skill_sets(profiles, links, catalog).where(has_all_skills("skills", required))
+    return with_required_skills(profiles, links, catalog, required)
 
 
 def filter_skills_substring(profiles: DataFrame, links: DataFrame, catalog: DataFrame, terms_text) -> DataFrame:

@@ -19,7 +19,7 @@ def rank_mentors(roster: DataFrame, history: DataFrame, links: DataFrame, catalo
     mentors = P.filter_persona_confidence(P.current_profiles(roster, history), MENTOR, min_confidence)
     mentors = P.filter_location(mentors, location)
     mentors = P.filter_recent_date(mentors, recency_days, as_of)
-    mentors = P.with_skill_sets(mentors, links, catalog).where(P.has_all_skills("skills", list(required_skills)))
+    mentors = P.with_required_skills(mentors, links, catalog, required_skills)
     scored = P.score_fractional(mentors, as_of).select(
         *P.PROFILE_FIELDS, "skills", "days_since_active", "ranking_score")
     return global_rank(scored, [F.col("ranking_score").desc(), F.col("member_id").asc()])

@@ -17,6 +17,7 @@ from rosterlens.operators import reports as R
 from rosterlens.operators import search as S
 from rosterlens.operators import sketches as K
 from rosterlens.operators import audit as A
+from rosterlens.session import scratch_path
 from rosterlens.sources.tables import Tables
 
 
@@ -238,10 +239,13 @@ def skill_cooccurrence(spark, tables_dir):
     return R.skill_cooccurrence(t.member_skill_links, t.skill_catalog)
 
 
-def current_persona_integrity(spark, tables_dir):
-    """Members that break the one-current-persona rule or are not stored."""
-    t = Tables(spark, tables_dir)
-    return A.current_persona_integrity(t.member_roster, t.persona_history)
+def current_persona_integrity(spark, tables_dir, out_dir=None):
+    """Members that break the one-current-persona rule or are not stored.
+
+    Their rows are put in quarantine: the history is written in two parts to ``out_dir``, by default a
+    new folder under the checkpoint folder.
+    """
+    return enforce_persona_integrity(spark, tables_dir, out_dir or scratch_path(spark, "persona-integrity"))
 
 
 def orphan_references(spark, tables_dir):
