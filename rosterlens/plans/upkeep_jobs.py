@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.timeutil import DEFAULT_AS_OF, DEFAULT_NOW, instant, utc_date
-from rosterlens.operators import assignment, attempts, spellings, upkeep
+from rosterlens.operators import assignment, attempts, profile_history, spellings, upkeep
 from rosterlens.operators import enrichment as E
 from rosterlens.operators import history as H
 from rosterlens.operators import ingest as I
@@ -174,3 +174,15 @@ def roll_back_run(spark: SparkSession, tables_dir: str, run_id: int = 20, out_di
     status = F.when(F.col("run_id") == run_id, F.lit(ROLLED_BACK)).otherwise(F.col("status"))
     remaining["run_ledger"] = tables.run_ledger.withColumn("status", status)
     return write_tables(remaining, out_dir or scratch_path(spark, "rolled-back"))["persona_history"]
+
+
+def member_profile_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each member's profile said at any time, one row per period, written as a table.
+
+    The store keeps only the last bio and active date; the landed lines have the earlier ones.
+    """
+    tables = Tables(spark, tables_dir)
+    lines = profile_history.versions(I.accepted_profiles(tables.profile_rows), tables.profile_rows.select("row_id", "loaded_at"),
+                                     tables.member_roster)
+    periods = profile_history.profile_periods(lines)
+    return write_tables({"profile_history": periods}, out_dir or scratch_path(spark, "profile-history"))["profile_history"]
