@@ -2,9 +2,10 @@
 
 A run of five words is an anchor when its smallest inner pair of words, by hash,
 stands at one of its two ends. That depends on the run alone, so an edit
-changes only the anchors that overlap it. A fingerprint keeps the anchors with
-the smallest hashes; two fingerprints are as alike as their documents share
-anchors.
+changes only the anchors that overlap it. Consecutive anchors are at most three
+words apart, so all of them together cover every word. A fingerprint keeps each
+anchor with its place; two documents are as alike as their anchors match in
+hash and, roughly, in place.
 """
 
 from __future__ import annotations
@@ -17,17 +18,18 @@ from rosterlens.llm.expressions import let
 from rosterlens.sources.tables import read_table
 
 RUN_WORDS, INNER_WORDS = 5, 2
-KEPT_ANCHORS = 64
+HASH_BITS = 32
+# Matching anchors stand in the same or in neighbouring sections. A text has eight, of so many words at least.
+SECTIONS, SECTION_WORDS = 8, 64
 # Ranges of ids, each handled by one task, for every shuffle partition.
 RANGES_PER_PARTITION = 4
 
 
-def fingerprint(text: Column) -> Column:
-    """Up to 64 anchors of a text as 16 hex digits each, in ascending order.
+def anchors(text: Column) -> Column:
+    """All anchors of a text in order, each as one long: the place of its first word, then 32 bits of hash.
 
-    A text of fewer than five words, or one without an anchor, is represented by
-    the hash of all its words; null, empty and blank texts have an empty
-    fingerprint. Equal texts have equal fingerprints.
+    The first and the last run of a text are always anchors. A text of fewer than five words has
+    one anchor, the hash of all its words; null, empty and blank texts have none.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), "[ \\t\\n\\r\\f]"), lambda word: word != "")
     return let(F.transform(words, lambda word: F.xxhash64(word)), _of_words)
@@ -35,39 +37,55 @@ def fingerprint(text: Column) -> Column:
 
 def _of_words(words: Column) -> Column:
     pairs = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1)))
-    anchors = F.when(F.size(words) >= RUN_WORDS, let(pairs, lambda pairs: _anchors(words, pairs)))
-    # Without the sign bit, anchors sort alike as numbers and as hex digits.
-    whole = F.when(F.size(words) > 0, F.array(F.shiftrightunsigned(F.xxhash64(words), 1)))
-    kept = let(anchors, lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
-    digits = F.transform(kept, lambda anchor: F.lpad(F.lower(F.hex(anchor)), 16, "0"))
-    return F.coalesce(F.array_join(digits, " "), F.lit(""))
+    return (F.when(F.size(words) >= RUN_WORDS, let(pairs, lambda pairs: _syncmers(words, pairs)))
+            .when(F.size(words) > 0, F.array(_low_bits(F.xxhash64(words))))
+            .otherwise(F.array().cast("array<long>")))
 
 
-def _anchors(words: Column, pairs: Column) -> Column:
-    """The smallest hashes of the runs that are closed syncmers."""
-    last = RUN_WORDS - INNER_WORDS
+def _low_bits(value: Column) -> Column:
+    return value.bitwiseAND(F.lit((1 << HASH_BITS) - 1))
+
+
+def _syncmers(words: Column, pairs: Column) -> Column:
+    last_pair, last_run = RUN_WORDS - INNER_WORDS, F.size(words) - RUN_WORDS
 
     def is_anchor(at: Column) -> Column:
-        ends = F.least(F.get(pairs, at), F.get(pairs, at + last))
-        return ends <= F.least(*[F.get(pairs, at + k) for k in range(1, last)])
+        ends = F.least(F.get(pairs, at), F.get(pairs, at + last_pair))
+        return (ends <= F.least(*[F.get(pairs, at + k) for k in range(1, last_pair)])) | (at == 0) | (at == last_run)
+
+    return F.transform(F.filter(F.sequence(F.lit(0), last_run), is_anchor), lambda at: (
+        F.shiftleft(at.cast("long"), HASH_BITS) + _low_bits(F.xxhash64(*[F.get(words, at + k) for k in range(RUN_WORDS)]))))
+
 
-    starts = F.filter(F.sequence(F.lit(0), F.size(words) - RUN_WORDS), is_anchor)
-    hashes = F.transform(starts, lambda at: F.shiftrightunsigned(
-        F.xxhash64(*[F.get(words, at + k) for k in range(RUN_WORDS)]), 1))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, KEPT_ANCHORS)
+def fingerprint(marks: Column) -> Column:
+    """The anchors of a text as hex numbers, in order. Equal texts have equal fingerprints."""
+    return F.array_join(F.transform(marks, lambda mark: F.lower(F.hex(mark))), " ")
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Estimated share of common anchors of two fingerprints, 0 to 1; equal ones have 1."""
-    def anchors(fingerprint: Column) -> Column:
-        return F.split(fingerprint, " ")
+    """Share of the anchors of both texts that match one of the other's, 0 to 1; equal ones have 1.
+
+    Anchors match when their hashes are equal and they stand in the same or in neighbouring
+    sections, so text that was moved far away doesn't count. Repeats within a section count once.
+    """
+    def section_words(left: Column, right: Column) -> Column:
+        longest = F.greatest(*[F.shiftright(F.coalesce(F.get(side, F.size(side) - 1), F.lit(0)), HASH_BITS) for side in (left, right)])
+        return F.greatest(F.floor(longest / SECTIONS) + 1, F.lit(SECTION_WORDS))
+
+    def placed(marks: Column, words: Column) -> Column:
+        # Sections count from 1 to SECTIONS + 1, with room for a neighbour on both sides.
+        return F.array_distinct(F.transform(marks, lambda mark: (
+            _low_bits(mark) * (SECTIONS + 3) + F.floor(F.shiftright(mark, HASH_BITS) / words) + 1)))
+
+    def matched(one: Column, other: Column) -> Column:
+        return F.size(F.array_intersect(one, F.flatten(F.transform(other, lambda key: F.array(key - 1, key, key + 1)))))
 
     def share(one: Column, other: Column) -> Column:
-        # The smallest anchors of both documents together are a fair sample of all.
-        smallest = F.slice(F.sort_array(F.array_union(one, other)), 1, KEPT_ANCHORS)
-        return F.size(F.array_intersect(smallest, F.array_intersect(one, other))) / F.size(smallest)
+        return (matched(one, other) + matched(other, one)) / (F.size(one) + F.size(other))
 
-    return F.when(left == right, F.lit(1.0)).otherwise(share(anchors(left), anchors(right)))
+    unequal = let(section_words(left, right), lambda words: let(placed(left, words), lambda one: let(
+        placed(right, words), lambda other: share(one, other))))
+    return F.when(left == right, F.lit(1.0)).otherwise(unequal)
 
 
 def with_next_row(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
@@ -103,13 +121,14 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     document's text, in order of doc_id.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("fingerprint", fingerprint(F.col("text"))).withColumn("n_chars", F.char_length("text"))
-    docs = with_next_row(docs, "doc_id", ["text", "fingerprint"])
+    # Anchors are found after the texts have met, since they take as much room.
+    docs = with_next_row(docs.withColumn("n_chars", F.char_length("text")), "doc_id", ["text"])
     cut = F.floor(F.col("n_chars") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - cut), F.substring("next_text", F.lit(1), cut))
-    return (docs.withColumn("edited", edited).withColumn("edited_fingerprint", fingerprint(F.col("edited")))
-            .select("doc_id", F.col("n_chars").cast("long").alias("n_chars"),
-                    F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                    "fingerprint", "edited_fingerprint",
-                    likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                    likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next")))
+    docs = docs.withColumn("edited", edited).select(
+        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        *[anchors(F.col(text)).alias(name) for name, text in (("marks", "text"), ("edited_marks", "edited"), ("next_marks", "next_text"))])
+    return docs.select("doc_id", "n_chars", "edited_sha256",
+                       fingerprint(F.col("marks")).alias("fingerprint"), fingerprint(F.col("edited_marks")).alias("edited_fingerprint"),
+                       likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
+                       likeness(F.col("marks"), F.col("next_marks")).alias("near_next"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
 import random
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.llm import (decontamination, fingerprints, language_id, line_dedup, near_duplicates, packing,
                             pseudo_likelihood, sharding, token_counts, toxicity)
+from rosterlens.sources.tables import read_table
 
 RNG = random.Random(5)
 VOCABULARY = ["".join(RNG.choices("abcdefghiklmnoprstuvwé", k=RNG.randint(2, 8))) for _ in range(400)]
@@ -130,11 +132,48 @@ def test_chunks_give_the_text_back(spark):
 
 
 def test_fingerprints_follow_the_text(spark, docs, texts):
-    marks = [row[0] for row in docs.orderBy("doc_id").select(fingerprints.fingerprint(F.col("text"))).collect()]
-    assert marks[:3] == ["", "", ""] and len({marks[5], *marks[21:23]}) == 1 and len(set(marks[5:17])) == 12
-    pairs = spark.createDataFrame([(marks[5], marks[17]), (marks[5], marks[6]), ("", "")], "a string, b string")
-    near, far, none = [row[0] for row in pairs.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
-    assert near > 0.6 and far == 0 and none == 1
+    rows = docs.select("doc_id", fingerprints.anchors(F.col("text")).alias("marks"))
+    marks = [row.marks for row in rows.orderBy("doc_id").collect()]
+    names = [row[0] for row in rows.orderBy("doc_id").select(fingerprints.fingerprint(F.col("marks"))).collect()]
+    assert names[:3] == ["", "", ""] and len({names[5], *names[21:23]}) == 1 and len(set(names[5:17])) == 12
+    pairs = spark.createDataFrame([(marks[5], marks[17]), (marks[5], marks[6]), ([], []), ([], marks[5])], "a array<long>, b array<long>")
+    near, far, none, one = [row[0] for row in pairs.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+    assert near > 0.6 and far == 0 and none == 1 and one == 0
+
+
+def test_every_changed_word_changes_only_the_anchors_around_it(spark):
+    words = sentence(3_000).split()
+    changed = [0, 1, 700, 1_501, 2_998, 2_999]
+    texts = [" ".join(words), *[" ".join([*words[:at], "changed", *words[at + 1:]]) for at in changed]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k long, text string")
+    whole, *edited = [row[0] for row in rows.orderBy("k").select(fingerprints.anchors(F.col("text"))).collect()]
+    places = [mark >> 32 for mark in whole]
+    assert places[0] == 0 and places[-1] == 2_995 and max(np.diff(places)) <= 3
+    for at, marks in zip(changed, edited):
+        differing = {mark >> 32 for mark in set(whole) ^ set(marks)}
+        assert differing and all(at - 4 <= place <= at for place in differing)
+
+
+def test_moved_text_is_less_alike_than_text_in_place(spark):
+    one, other = sentence(2_000), sentence(2_000)
+    rows = spark.createDataFrame([(one + " " + other, one + " new " + other, other + " " + one)], "text string, longer string, moved string")
+    marks = rows.select(*[fingerprints.anchors(F.col(name)).alias(name) for name in rows.columns])
+    near, moved = marks.select(*[fingerprints.likeness(F.col("text"), F.col(name)) for name in ("longer", "moved")]).first()
+    assert near > 0.98 and moved < 0.5
+
+
+def test_fingerprint_report_of_whole_documents(spark, odd_dir):
+    docs = read_table(spark, odd_dir, "documents").select("doc_id", "text").orderBy("doc_id").collect()
+    found = {row.doc_id: row for row in fingerprints.document_fingerprints(spark, odd_dir).collect()}
+    assert len(found) == len(docs)
+    for k, (doc_id, text) in enumerate(docs):
+        text, following = text or "", docs[(k + 1) % len(docs)].text or ""
+        cut = len(text) // 4
+        edited = text[:len(text) - cut] + following[:cut]
+        row = found[doc_id]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (row.fingerprint == row.edited_fingerprint) == (text.split() == edited.split()) and 0 <= row.near_next <= 1
+        assert row.near_edited == 1 if text == edited else 0 <= row.near_edited < 1 or text.split() == edited.split()
 
 
 def test_next_row_wraps_around(spark):
