@@ -18,15 +18,15 @@ from rosterlens.llm.expressions import let
 from rosterlens.sources.tables import read_table
 
 RUN_WORDS, INNER_WORDS = 5, 2
-HASH_BITS = 32
-# Matching anchors stand in the same or in neighbouring sections. A text has eight, of so many words at least.
-SECTIONS, SECTION_WORDS = 8, 64
+PLACE_BITS = 32
+# Matching anchors stand in the same section. A text has four to eight, of 2^8 words at least.
+SECTIONS_BITS, SECTION_BITS = 3, 8
 # Ranges of ids, each handled by one task, for every shuffle partition.
 RANGES_PER_PARTITION = 4
 
 
 def anchors(text: Column) -> Column:
-    """All anchors of a text in order, each as one long: the place of its first word, then 32 bits of hash.
+    """All anchors of a text in order, each as one long: 32 bits of hash, then the place of its first word.
 
     The first and the last run of a text are always anchors. A text of fewer than five words has
     one anchor, the hash of all its words; null, empty and blank texts have none.
@@ -38,59 +38,57 @@ def anchors(text: Column) -> Column:
 def _of_words(words: Column) -> Column:
     pairs = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1)))
     return (F.when(F.size(words) >= RUN_WORDS, let(pairs, lambda pairs: _syncmers(words, pairs)))
-            .when(F.size(words) > 0, F.array(_low_bits(F.xxhash64(words))))
+            .when(F.size(words) > 0, F.array(F.shiftleft(F.xxhash64(words), PLACE_BITS)))
             .otherwise(F.array().cast("array<long>")))
 
 
-def _low_bits(value: Column) -> Column:
-    return value.bitwiseAND(F.lit((1 << HASH_BITS) - 1))
-
-
 def _syncmers(words: Column, pairs: Column) -> Column:
     last_pair, last_run = RUN_WORDS - INNER_WORDS, F.size(words) - RUN_WORDS
 
-    def is_anchor(at: Column) -> Column:
-        ends = F.least(F.get(pairs, at), F.get(pairs, at + last_pair))
-        return (ends <= F.least(*[F.get(pairs, at + k) for k in range(1, last_pair)])) | (at == 0) | (at == last_run)
+    def anchor(pair: Column, at: Column) -> Column:
+        inner = F.least(*[F.get(pairs, at + k) for k in range(1, last_pair)])
+        chosen = (F.least(pair, F.get(pairs, at + last_pair)) <= inner) | (at == 0) | (at == last_run)
+        # Two pairs and the last word cover the run.
+        run = F.xxhash64(pair, F.get(pairs, at + INNER_WORDS), F.get(words, at + RUN_WORDS - 1))
+        return F.when((at <= last_run) & chosen, F.shiftleft(run, PLACE_BITS) + at)
 
-    return F.transform(F.filter(F.sequence(F.lit(0), last_run), is_anchor), lambda at: (
-        F.shiftleft(at.cast("long"), HASH_BITS) + _low_bits(F.xxhash64(*[F.get(words, at + k) for k in range(RUN_WORDS)]))))
+    return F.filter(F.transform(pairs, anchor), lambda mark: mark.isNotNull())
 
 
 def fingerprint(marks: Column) -> Column:
     """The anchors of a text as hex numbers, in order. Equal texts have equal fingerprints."""
-    return F.array_join(F.transform(marks, lambda mark: F.lower(F.hex(mark))), " ")
+    return F.array_join(F.transform(marks, lambda mark: F.hex(mark)), " ")
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Share of the anchors of both texts that match one of the other's, 0 to 1; equal ones have 1.
+    """Share of the anchors of both texts that the other has too, 0 to 1; equal ones have 1.
 
-    Anchors match when their hashes are equal and they stand in the same or in neighbouring
-    sections, so text that was moved far away doesn't count. Repeats within a section count once.
+    Anchors match when their hashes are equal and they stand in the same section, so text that
+    was moved far away doesn't count. Repeats within a section count once.
     """
-    def section_words(left: Column, right: Column) -> Column:
-        longest = F.greatest(*[F.shiftright(F.coalesce(F.get(side, F.size(side) - 1), F.lit(0)), HASH_BITS) for side in (left, right)])
-        return F.greatest(F.floor(longest / SECTIONS) + 1, F.lit(SECTION_WORDS))
+    def last_place(marks: Column) -> Column:
+        return F.coalesce(F.get(marks, F.size(marks) - 1), F.lit(0)).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
 
-    def placed(marks: Column, words: Column) -> Column:
-        # Sections count from 1 to SECTIONS + 1, with room for a neighbour on both sides.
-        return F.array_distinct(F.transform(marks, lambda mark: (
-            _low_bits(mark) * (SECTIONS + 3) + F.floor(F.shiftright(mark, HASH_BITS) / words) + 1)))
-
-    def matched(one: Column, other: Column) -> Column:
-        return F.size(F.array_intersect(one, F.flatten(F.transform(other, lambda key: F.array(key - 1, key, key + 1)))))
+    def placed(marks: Column, bits: Column) -> Column:
+        return F.transform(marks, lambda mark: F.call_function("shiftright", mark, bits))
 
     def share(one: Column, other: Column) -> Column:
-        return (matched(one, other) + matched(other, one)) / (F.size(one) + F.size(other))
+        common = F.size(F.array_intersect(one, other))
+        return 2 * common / (common + F.size(F.array_union(one, other)))
 
-    unequal = let(section_words(left, right), lambda words: let(placed(left, words), lambda one: let(
-        placed(right, words), lambda other: share(one, other))))
+    digits = F.length(F.bin(F.greatest(last_place(left), last_place(right))))
+    unequal = let(F.greatest(digits - SECTIONS_BITS, F.lit(SECTION_BITS)), lambda bits: let(
+        placed(left, bits), lambda one: let(placed(right, bits), lambda other: share(one, other))))
     return F.when(left == right, F.lit(1.0)).otherwise(unequal)
 
 
-def with_next_row(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
+def with_next_row(rows: DataFrame, order: str, columns: list[str], computed: dict[str, Column] | None = None) -> DataFrame:
     """Add next_<column> from the row that follows by the long column ``order``; the first row follows the last.
 
+    ``computed`` names further columns, which are added once the rows are where their
+    neighbours are: they may be large, since they are never moved, and costly, since they are
+    computed once for a row and its neighbour.
+
     Ids are cut into ranges of about equal counts. The first row of each range
     also visits the range before it, so each task has the neighbours it needs.
     Ids are expected to be unique; rows without one come first.
@@ -108,10 +106,12 @@ def with_next_row(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
         F.struct(F.col("_range").alias("range"), F.lit(False).alias("guest")),
         F.when(F.col("_host").isNotNull(), F.struct(F.col("_host").alias("range"), F.lit(True).alias("guest")))))
     seated = (rows.join(F.broadcast(hosts), F.col(order) == F.col("_first"), "left")
-              .withColumn("_seat", F.explode(seats)))
-    following = Window.partitionBy("_seat.range").orderBy("_seat.guest", order)
-    return (seated.select("*", *[F.lead(name).over(following).alias(f"next_{name}") for name in columns])
-            .where("not _seat.guest").drop("_range", "_first", "_host", "_seat"))
+              .select(*rows.drop("_range").columns, F.explode(seats).alias("_seat"))
+              .select("*", F.col("_seat.range").alias("_range"), F.col("_seat.guest").alias("_guest")).drop("_seat")
+              .repartition("_range").withColumns(computed or {}))
+    following = Window.partitionBy("_range").orderBy("_guest", order)
+    return (seated.select("*", *[F.lead(name).over(following).alias(f"next_{name}") for name in [*columns, *(computed or {})]])
+            .where("not _guest").drop("_range", "_guest"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,13 +121,12 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     document's text, in order of doc_id.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # Anchors are found after the texts have met, since they take as much room.
-    docs = with_next_row(docs.withColumn("n_chars", F.char_length("text")), "doc_id", ["text"])
+    docs = with_next_row(docs.withColumn("n_chars", F.char_length("text")), "doc_id", ["text"], {"marks": anchors(F.col("text"))})
     cut = F.floor(F.col("n_chars") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - cut), F.substring("next_text", F.lit(1), cut))
     docs = docs.withColumn("edited", edited).select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        *[anchors(F.col(text)).alias(name) for name, text in (("marks", "text"), ("edited_marks", "edited"), ("next_marks", "next_text"))])
+        "marks", "next_marks", anchors(F.col("edited")).alias("edited_marks"))
     return docs.select("doc_id", "n_chars", "edited_sha256",
                        fingerprint(F.col("marks")).alias("fingerprint"), fingerprint(F.col("edited_marks")).alias("edited_fingerprint"),
                        likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),

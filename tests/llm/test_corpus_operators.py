@@ -147,10 +147,10 @@ def test_every_changed_word_changes_only_the_anchors_around_it(spark):
     texts = [" ".join(words), *[" ".join([*words[:at], "changed", *words[at + 1:]]) for at in changed]]
     rows = spark.createDataFrame(list(enumerate(texts)), "k long, text string")
     whole, *edited = [row[0] for row in rows.orderBy("k").select(fingerprints.anchors(F.col("text"))).collect()]
-    places = [mark >> 32 for mark in whole]
+    places = [mark & 0xFFFFFFFF for mark in whole]
     assert places[0] == 0 and places[-1] == 2_995 and max(np.diff(places)) <= 3
     for at, marks in zip(changed, edited):
-        differing = {mark >> 32 for mark in set(whole) ^ set(marks)}
+        differing = {mark & 0xFFFFFFFF for mark in set(whole) ^ set(marks)}
         assert differing and all(at - 4 <= place <= at for place in differing)
 
 
