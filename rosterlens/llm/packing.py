@@ -7,15 +7,22 @@ to batches of a fixed token budget.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.llm.byte_bpe import ByteBpe
 from rosterlens.llm.numbering import number_within
+from rosterlens.llm.worker_state import kept
 from rosterlens.session import materialize
 from rosterlens.sources.tables import read_table
 
-BUCKETS, TOKEN_BUDGET = 24, 1 << 18
+BUCKETS, TOKEN_BUDGET = 24, 1 << 16
 # Lengths share a histogram bin with others that agree in this many leading bits.
 LEADING_BITS = 8
 
@@ -70,10 +77,26 @@ def pack_batches(rows: DataFrame, length: str, order: str = "doc_id", buckets: i
             .drop("_slot"))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Batch plan for training on bytes: every document with its length in UTF-8 bytes, bucket, batch and place."""
-    lengths = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return pack_batches(lengths, "n_bytes")
+def token_lengths(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+    """Tokens of every text under a byte-level BPE vocabulary: doc_id, n_tokens. A null text has none."""
+    vocabulary = Path(vocabulary_path).read_bytes()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = kept(("byte_bpe", vocabulary, False), lambda: ByteBpe(vocabulary, marks=False))
+        for batch in batches:
+            lengths = [len(encoder.ids(text.as_py() or "")) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(lengths, pa.int64())], ["doc_id", "n_tokens"])
+
+    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long")
+
+
+def pack_documents(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
+    """Batch plan for training: every document with its length in tokens, bucket, batch and place.
+
+    The vocabulary is byte_bpe_50k.json in the folder that TOKENIZER_DIR names, unless a path is given.
+    """
+    vocabulary_path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_batches(token_lengths(docs, vocabulary_path), "n_tokens")
 
 
 def document_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

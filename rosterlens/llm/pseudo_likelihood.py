@@ -1,15 +1,19 @@
 """Pseudo-log-likelihood of documents under a bidirectional window network.
 
-Each token is predicted from the two tokens before and the two after it. Frequent
-tokens are classes of their own; the others share classes by frequency, and
+Each word is predicted from the two words before and the two after it. Frequent
+words are classes of their own; the others share classes by frequency, and
 their probability within a class comes from counts over the whole corpus. The
-network is trained where the texts are: every partition improves its own copy on
-its own documents, and the copies are averaged by the tokens they have seen.
+table of counts has a row for every word and stays distributed. Tasks know only the most
+frequent words by name; the others are one class, and their counts are joined to
+the texts that have them. The network is trained where the texts are: every
+partition improves its own copy on its own documents, and the copies are
+averaged by the words they have seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,48 +21,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.llm.words import word_hashes
+from rosterlens.session import materialize
 from rosterlens.sources.tables import read_table
 
-# Tokens are words, told apart by this many bits of their hash.
-TOKEN_BITS = 18
-FREQUENT, RARE = 48, 16
-CLASSES = FREQUENT + RARE
+# Words that every task knows by name, the most frequent ones.
+KNOWN_WORDS = 1 << 17
+# Classes: one for each of the most frequent words, bands of the other known words, and one for all the rest.
+FREQUENT, BANDS = 48, 15
+CLASSES = FREQUENT + BANDS + 1
 HIDDEN = 24
 SIDES = (-2, -1, 1, 2)
-STEP_TOKENS = 2048
-# In each pass a document trains on every fourth of its tokens, each pass on others.
-STRIDE, PASSES = 4, 2
+STEP_WORDS = 2048
+# In each pass a document trains on every fourth of its words; after four passes all were a target.
+PASSES = 4
 LEARNING_RATE = 0.1
 
 
-def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, offsets = word_hashes(column)
-    return (words >> np.uint64(64 - TOKEN_BITS)).astype(np.int64), offsets
+class Vocabulary(NamedTuple):
+    """The known words in ascending order of their hashes; the last class and chance are those of any other word."""
 
+    words: np.ndarray
+    classes: np.ndarray
+    chances: np.ndarray
 
-def count_tokens_of_corpus(docs: DataFrame) -> np.ndarray:
-    """How often each of the 2^18 tokens occurs in all texts."""
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Where each word stands in ``classes`` and ``chances``."""
+        if not len(self.words):
+            return np.zeros(len(words), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, at, len(self.words))
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each word occurs in all texts: word (its hash), times."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, times = np.unique(_tokens(batch.column(0))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(times)], ["token", "times"])
+            words, times = np.unique(word_hashes(batch.column(0))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "times"])
 
-    counted = (docs.select("text").mapInArrow(count, "token long, times long")
-               .groupBy("token").agg(F.sum("times").alias("times")).toPandas())
-    times = np.zeros(1 << TOKEN_BITS)
-    times[counted["token"].to_numpy(np.int64)] = counted["times"]
-    return times
+    return (docs.select("text").mapInArrow(count, "word long, times long")
+            .groupBy("word").agg(F.sum("times").alias("times")))
 
 
-def token_classes(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each token, and the log-probability of the token within its class."""
-    times = times + 0.5
-    order = np.argsort(-times, kind="stable")
-    classes = np.empty(len(times), dtype=np.int64)
-    classes[order[:FREQUENT]] = np.arange(FREQUENT)
-    mass = np.cumsum(times[order[FREQUENT:]])
-    classes[order[FREQUENT:]] = FREQUENT + np.minimum(RARE - 1, (mass / mass[-1] * RARE).astype(np.int64))
-    return classes, np.log(times / np.bincount(classes, times, CLASSES)[classes])
+def known_words(counts: DataFrame, most: int = KNOWN_WORDS) -> Vocabulary:
+    """The ``most`` frequent words with their classes and their log-probabilities within these.
+
+    For all other words the chance is that of one occurrence; the log of a word's count comes on top.
+    """
+    top = counts.orderBy(F.desc("times"), "word").limit(most).toPandas()
+    times = top["times"].to_numpy(np.float64)
+    others = (counts.agg(F.sum("times")).first()[0] or 0) - times.sum()
+    classes = np.arange(len(times))
+    mass = np.cumsum(times[FREQUENT:])
+    if len(mass):
+        classes[FREQUENT:] = FREQUENT + np.minimum(BANDS - 1, (mass / mass[-1] * BANDS).astype(np.int64))
+    chances = np.log(times / np.bincount(classes, times, CLASSES)[classes])
+    words = top["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return Vocabulary(words[order], np.append(classes[order], CLASSES - 1), np.append(chances[order], -np.log(max(others, 1))))
 
 
 class WindowNetwork:
@@ -109,7 +129,7 @@ def _windows(classes: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> np
     return around
 
 
-def train_network(docs: DataFrame, classes: np.ndarray) -> np.ndarray:
+def train_network(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Weights after averaging the partitions' networks, once per pass over all texts."""
     weights = WindowNetwork().weights
     for turn in range(PASSES):
@@ -117,10 +137,10 @@ def train_network(docs: DataFrame, classes: np.ndarray) -> np.ndarray:
             network, windows = WindowNetwork(start.copy()), 0
             seen = np.zeros(len(start), dtype=np.float32)
             for batch in batches:
-                tokens, offsets = _tokens(batch.column(0))
-                found = classes[tokens]
-                for begin in range(turn, len(found), STRIDE * STEP_TOKENS):
-                    places = np.arange(begin, min(len(found), begin + STRIDE * STEP_TOKENS), STRIDE)
+                words, offsets = word_hashes(batch.column(0))
+                found = vocabulary.classes[vocabulary.places(words)]
+                for begin in range(turn, len(found), PASSES * STEP_WORDS):
+                    places = np.arange(begin, min(len(found), begin + PASSES * STEP_WORDS), PASSES)
                     network.train(_windows(found, offsets, places), found[places], seen)
                     windows += len(places)
             if windows:
@@ -141,25 +161,36 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Texts without words, null ones included, have 0 tokens, a sum of 0 and a null
     per_token. Repeated texts get equal scores.
     """
-    classes, within = token_classes(count_tokens_of_corpus(docs))
-    weights = train_network(docs, classes)
+    counts = materialize(count_words(docs), "words")
+    vocabulary = known_words(counts)
+    weights = train_network(docs, vocabulary)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(weights)
         for batch in batches:
-            tokens, offsets = _tokens(batch.column(1))
-            found = classes[tokens]
-            chances = within[tokens]
-            for begin in range(0, len(found), STEP_TOKENS):
-                places = np.arange(begin, min(len(found), begin + STEP_TOKENS))
+            words, offsets = word_hashes(batch.column(1))
+            at = vocabulary.places(words)
+            found, chances = vocabulary.classes[at], vocabulary.chances[at]
+            for begin in range(0, len(found), STEP_WORDS):
+                places = np.arange(begin, min(len(found), begin + STEP_WORDS))
                 logs = network.log_probabilities(network.hidden(_windows(found, offsets, places)))
                 chances[places] += logs[np.arange(len(places)), found[places]]
             sums = np.concatenate([[0.0], np.cumsum(chances)])
+            others = np.flatnonzero(at == len(vocabulary.words))
+            ends = np.searchsorted(others, offsets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), pa.array(np.diff(offsets)), pa.array(np.diff(sums[offsets]))],
-                ["doc_id", "n_tokens", "log_likelihood"])
-
-    return (docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
+                [batch.column(0).cast(pa.int64()), pa.array(np.diff(offsets)), pa.array(np.diff(sums[offsets])),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[others].view(np.int64)))],
+                ["doc_id", "n_tokens", "known", "others"])
+
+    scored = materialize(docs.select("doc_id", "text")
+                         .mapInArrow(score, "doc_id long, n_tokens long, known double, others array<long>")
+                         .withColumn("row", F.monotonically_increasing_id()), "scored")
+    # No word here is frequent, so none gathers many rows.
+    others = (scored.select("row", F.explode("others").alias("word")).join(counts, "word")
+              .groupBy("row").agg(F.sum(F.log("times")).alias("more")))
+    total = F.col("known") + F.coalesce("more", F.lit(0.0))
+    return (scored.drop("others").join(others, "row", "left").select("doc_id", "n_tokens", total.alias("log_likelihood"))
             .withColumn("per_token", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))))
 
 

@@ -275,6 +275,33 @@ def test_garbled_text_is_less_likely(spark):
     assert (got[301]["n_tokens"], got[301]["log_likelihood"], got[302]["per_token"]) == (0, 0.0, None)
 
 
+def test_word_counts_cover_words_that_tasks_do_not_know(spark, docs, monkeypatch):
+    counts = pseudo_likelihood.count_words(docs)
+    times = {row["word"]: row["times"] for row in counts.collect()}
+    whole = pseudo_likelihood.known_words(counts)
+    assert len(whole.words) == len(times)
+    few = pseudo_likelihood.known_words(counts, 60)
+    named = set(few.words.view(np.int64).tolist())
+    others = {word: n for word, n in times.items() if word not in named}
+    assert len(named) == 60 and max(others.values()) <= min(times[word] for word in named)
+    assert sum(np.exp(few.chances[-1] + np.log(n)) for n in others.values()) == pytest.approx(1)
+    monkeypatch.setattr(pseudo_likelihood.known_words, "__defaults__", (60,))
+    rows = pseudo_likelihood.score_documents(docs.unionAll(docs)).collect()
+    scores = {(row["doc_id"], row["n_tokens"], round(row["log_likelihood"], 6)) for row in rows}
+    assert len(rows) == 2 * docs.count() and len(scores) == docs.count()
+    assert all(row["log_likelihood"] < 0 for row in rows if row["n_tokens"])
+    assert pseudo_likelihood.score_documents(docs.limit(0)).count() == 0
+
+
+def test_documents_are_packed_by_their_tokens(spark, docs, texts, tokenizer):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.path.dirname(tokenizer), "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    got = {row["doc_id"]: row for row in packing.pack_documents(docs, path).collect()}
+    assert [got[k]["n_tokens"] for k in range(len(texts))] == [len(library.encode(text or "", add_special_tokens=False).ids) for text in texts]
+    assert all(row["n_tokens"] <= row["padded_length"] for row in got.values())
+
+
 def test_slips_anywhere_in_a_term_count_once():
     lexicon = toxicity.Lexicon({"wretch$": 1.0, "low$": 1.0})
     for word in ("xretch", "awretch", "retch", "rwetch", "wertch", "wretcx", "wretcha", "wrtch"):
