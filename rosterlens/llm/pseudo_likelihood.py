@@ -81,6 +81,34 @@ def known_words(counts: DataFrame, most: int = KNOWN_WORDS) -> Vocabulary:
     return Vocabulary(words[order], np.append(classes[order], CLASSES - 1), np.append(chances[order], -np.log(max(others, 1))))
 
 
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per text: doc_id, classes (a byte per word), known (the summed chances within classes) and the others' hashes."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, offsets = word_hashes(batch.column(1))
+            at = vocabulary.places(words)
+            classes = pa.py_buffer(vocabulary.classes[at].astype(np.uint8))
+            sums = np.concatenate([[0.0], np.cumsum(vocabulary.chances[at])])
+            others = np.flatnonzero(at == len(vocabulary.words))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).cast(pa.int64()),
+                 pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(offsets.astype(np.int32)), classes]),
+                 pa.array(np.diff(sums[offsets])),
+                 pa.ListArray.from_arrays(pa.array(np.searchsorted(others, offsets), pa.int32()), pa.array(words[others].view(np.int64)))],
+                ["doc_id", "classes", "known", "others"])
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, classes binary, known double, others array<long>")
+
+
+def _class_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of all words of a batch, and for each text the offset of its first word."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8)
+    return data[offsets[0]:offsets[-1]].astype(np.int64), offsets - offsets[0]
+
+
 class WindowNetwork:
     """Class probabilities of a token from the classes around it; all weights in one flat array."""
 
@@ -129,7 +157,7 @@ def _windows(classes: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> np
     return around
 
 
-def train_network(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+def train_network(encoded: DataFrame) -> np.ndarray:
     """Weights after averaging the partitions' networks, once per pass over all texts."""
     weights = WindowNetwork().weights
     for turn in range(PASSES):
@@ -137,8 +165,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             network, windows = WindowNetwork(start.copy()), 0
             seen = np.zeros(len(start), dtype=np.float32)
             for batch in batches:
-                words, offsets = word_hashes(batch.column(0))
-                found = vocabulary.classes[vocabulary.places(words)]
+                found, offsets = _class_runs(batch.column(0))
                 for begin in range(turn, len(found), PASSES * STEP_WORDS):
                     places = np.arange(begin, min(len(found), begin + PASSES * STEP_WORDS), PASSES)
                     network.train(_windows(found, offsets, places), found[places], seen)
@@ -148,7 +175,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                     [pa.array(np.arange(len(start))), pa.array(network.weights.astype(np.float64) * windows),
                      pa.array(np.full(len(start), windows))], ["weight", "value", "windows"])
 
-        averaged = (docs.select("text").mapInArrow(learn, "weight long, value double, windows long")
+        averaged = (encoded.select("classes").mapInArrow(learn, "weight long, value double, windows long")
                     .groupBy("weight").agg((F.sum("value") / F.sum("windows")).alias("value")).toPandas())
         weights = weights.copy()
         weights[averaged["weight"].to_numpy(np.int64)] = averaged["value"]
@@ -162,35 +189,31 @@ def score_documents(docs: DataFrame) -> DataFrame:
     per_token. Repeated texts get equal scores.
     """
     counts = materialize(count_words(docs), "words")
-    vocabulary = known_words(counts)
-    weights = train_network(docs, vocabulary)
+    # Words are looked up once; training and scoring read their classes alone.
+    encoded = materialize(encode_documents(docs, known_words(counts)).withColumn("row", F.monotonically_increasing_id()), "encoded")
+    weights = train_network(encoded)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(weights)
         for batch in batches:
-            words, offsets = word_hashes(batch.column(1))
-            at = vocabulary.places(words)
-            found, chances = vocabulary.classes[at], vocabulary.chances[at]
+            found, offsets = _class_runs(batch.column(3))
+            chances = np.zeros(len(found))
             for begin in range(0, len(found), STEP_WORDS):
                 places = np.arange(begin, min(len(found), begin + STEP_WORDS))
                 logs = network.log_probabilities(network.hidden(_windows(found, offsets, places)))
-                chances[places] += logs[np.arange(len(places)), found[places]]
+                chances[places] = logs[np.arange(len(places)), found[places]]
             sums = np.concatenate([[0.0], np.cumsum(chances)])
-            others = np.flatnonzero(at == len(vocabulary.words))
-            ends = np.searchsorted(others, offsets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), pa.array(np.diff(offsets)), pa.array(np.diff(sums[offsets])),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[others].view(np.int64)))],
-                ["doc_id", "n_tokens", "known", "others"])
+                [*batch.columns[:3], pa.array(np.diff(offsets)), pa.array(np.diff(sums[offsets]))],
+                ["row", "doc_id", "known", "n_tokens", "predicted"])
 
-    scored = materialize(docs.select("doc_id", "text")
-                         .mapInArrow(score, "doc_id long, n_tokens long, known double, others array<long>")
-                         .withColumn("row", F.monotonically_increasing_id()), "scored")
+    scored = (encoded.select("row", "doc_id", "known", "classes")
+              .mapInArrow(score, "row long, doc_id long, known double, n_tokens long, predicted double"))
     # No word here is frequent, so none gathers many rows.
-    others = (scored.select("row", F.explode("others").alias("word")).join(counts, "word")
+    others = (encoded.select("row", F.explode("others").alias("word")).join(counts, "word")
               .groupBy("row").agg(F.sum(F.log("times")).alias("more")))
-    total = F.col("known") + F.coalesce("more", F.lit(0.0))
-    return (scored.drop("others").join(others, "row", "left").select("doc_id", "n_tokens", total.alias("log_likelihood"))
+    total = F.col("known") + F.col("predicted") + F.coalesce("more", F.lit(0.0))
+    return (scored.join(others, "row", "left").select("doc_id", "n_tokens", total.alias("log_likelihood"))
             .withColumn("per_token", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))))
 
 
