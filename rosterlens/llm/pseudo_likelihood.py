@@ -68,7 +68,9 @@ def known_words(counts: DataFrame, most: int = KNOWN_WORDS) -> Vocabulary:
 
     For all other words the chance is that of one occurrence; the log of a word's count comes on top.
     """
-    top = counts.orderBy(F.desc("times"), "word").limit(most).toPandas()
+    # Written first: collected at once, every partition would send its own top words to the driver.
+    top = (materialize(counts.orderBy(F.desc("times"), "word").limit(most), "known").toPandas()
+           .sort_values(["times", "word"], ascending=[False, True]))
     times = top["times"].to_numpy(np.float64)
     others = (counts.agg(F.sum("times")).first()[0] or 0) - times.sum()
     classes = np.arange(len(times))
