@@ -1,10 +1,12 @@
 """Profile ingest as a restartable stream over landed files.
 
-Landed files are picked up one per micro-batch, oldest first, and cleaned
-with exactly the batch ingest rules. Accepted lines and rejects are appended
-through per-batch folders, so a restart resumes after the last committed
-file and never repeats or loses a line. A file that lands late is simply the
-next one the stream sees.
+Landed files are picked up whole, oldest first, and cleaned with exactly the
+batch ingest rules. A micro-batch takes as many waiting files as fit its size:
+a file that lands alone is a batch of its own, while a backlog of many small
+files doesn't pay the fixed cost of a batch for each. Accepted lines and
+rejects are appended through per-batch folders, so a restart resumes after the
+last committed file and never repeats or loses a line. A file that lands late
+is simply the next one the stream sees.
 """
 
 from __future__ import annotations
@@ -25,10 +27,13 @@ LANDED_SCHEMA = StructType([
 
 
 def run_profile_ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                              files_per_batch: int = 1, available_now: bool = True,
+                              batch_bytes: int = 64 << 20, available_now: bool = True,
                               interval: str = "1 minute"):
-    """Process every file landed so far, then stop (restart later to pick up new files)."""
-    stream = (spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    """Process every file landed so far, then stop (restart later to pick up new files).
+
+    ``batch_bytes`` bounds the files of one micro-batch together; a larger file comes alone.
+    """
+    stream = (spark.readStream.schema(LANDED_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
               .option("recursiveFileLookup", "true").parquet(landing_dir))
 
     def commit(batch, batch_id):

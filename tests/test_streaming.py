@@ -32,6 +32,24 @@ def test_ingest_stream_restart(spark):
     assert ingest_stream.ingested_rejects(spark, out).count() == 2
 
 
+def test_many_small_files_share_a_batch(spark):
+    root = tempfile.mkdtemp(prefix="ingest-backlog-test-")
+    landing, out, ckpt = (os.path.join(root, p) for p in ("landing", "out", "ckpt"))
+    df = spark.range(12).selectExpr("id AS row_id", "id AS line_no", "timestamp'2026-01-01' AS loaded_at",
+                                    "'ann' AS member_name", "IF(id % 4 = 0, NULL, 'bio') AS bio_or_comment",
+                                    "'2024-06-12' AS last_active_date")
+    df.repartitionByRange(12, "row_id").write.parquet(landing)
+    ingest_stream.run_profile_ingest_stream(spark, landing, out, ckpt)
+    assert os.listdir(os.path.join(out, "accepted")) == ["batch_id=000000000000"]
+    # Batches too small for two files take them one by one, with the same rows.
+    single = os.path.join(root, "single")
+    ingest_stream.run_profile_ingest_stream(spark, landing, single, os.path.join(root, "ckpt-single"), batch_bytes=1000)
+    assert len(os.listdir(os.path.join(single, "accepted"))) > 5
+    for folder in (out, single):
+        assert sorted(r.row_id for r in ingest_stream.ingested_profiles(spark, folder).collect()) == [i for i in range(12) if i % 4]
+        assert ingest_stream.ingested_rejects(spark, folder).count() == 3
+
+
 def test_log_counts_with_late_rows(spark):
     root = tempfile.mkdtemp(prefix="log-stream-test-")
     landing, result, ckpt = (os.path.join(root, p) for p in ("landing", "result", "ckpt"))
