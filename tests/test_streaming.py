@@ -93,3 +93,22 @@ def test_reply_stream_out_of_order_and_redelivered(spark):
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
     assert {r.row_id: (r.attempts_used, r.outcome) for r in got.collect()} == {
         1: (2, "ok"), 2: (3, "error"), 3: (1, "error")}
+
+
+def test_reply_stream_keeps_pairs_in_a_native_aggregate_on_disk(spark):
+    from rosterlens.streaming import reply_stream
+    root = tempfile.mkdtemp(prefix="reply-state-test-")
+    landing, out, ckpt = (os.path.join(root, p) for p in ("landing", "out", "ckpt"))
+    t = dt.datetime(2026, 5, 1)
+    # Made-up replies: the pair is decided in the first wave, a copy and a stray attempt come in the second.
+    good = '{"skills": ["r"], "persona": "Passive", "confidence_score": 40}'
+    waves = [[(1, 1, 1, 1, 200, None, good, t, 5)],
+             [(1, 1, 1, 1, 200, None, good, t, 5), (2, 1, 1, 2, 500, "boom", None, t, 5)]]
+    for number, wave in enumerate(waves):
+        (spark.createDataFrame(wave, reply_stream.REPLY_SCHEMA).coalesce(1)
+         .write.parquet(os.path.join(landing, f"w{number}")))
+        query = reply_stream.run_reply_stream(spark, landing, out, ckpt)
+        state = next(p for p in reversed(query.recentProgress) if p.numInputRows).stateOperators[0]
+        assert state.operatorName == "stateStoreSave" and any("rocksdb" in name for name in state.customMetrics)
+    reply_stream.finish(spark, out)
+    assert [(r.row_id, r.attempts_used) for r in reply_stream.settled_outcomes(spark, out).collect()] == [(1, 1)]
