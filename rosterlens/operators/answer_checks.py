@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.operators.enrichment import normalize_skills
@@ -40,6 +40,15 @@ def saved_calls(shared: DataFrame) -> DataFrame:
     return shared.groupBy("run_id").agg(F.count("*").alias("lines"), F.count_if(~F.col("asked")).alias("not_asked"))
 
 
+def beginnings(text: Column) -> Column:
+    """How a spelling in ``text`` can begin: each distinct token alone (second is empty) and with the next one."""
+    words = tokens(text)
+    following = F.slice(words, F.lit(2), F.size(words))
+    return F.array_distinct(F.flatten(F.zip_with(words, following, lambda token, second: F.array(
+        F.struct(token.alias("token"), F.lit("").alias("second")),
+        F.struct(token.alias("token"), F.coalesce(second, F.lit("")).alias("second"))))))
+
+
 def skills_without_evidence(accepted: DataFrame, settled: DataFrame, aliases: DataFrame) -> DataFrame:
     """Skills that the model gave a line though its bio has them in no known spelling.
 
@@ -52,12 +61,18 @@ def skills_without_evidence(accepted: DataFrame, settled: DataFrame, aliases: Da
     given = normalize_skills(settled).join(accepted.select("row_id"), "row_id", "left_semi")
     given = materialize(given.join(groups.withColumnRenamed("node", "skill"), "skill", "left")
                         .select("run_id", "row_id", "skill", F.coalesce("label", "skill").alias("label")), "given-skills")
-    known = groups.union(given.select("skill", "label")).distinct().withColumn("token", F.get(tokens(F.col("node")), 0))
+    words = tokens(F.col("node"))
+    known = groups.union(given.select("skill", "label")).distinct().select(
+        "node", "label", F.get(words, 0).alias("token"), F.coalesce(F.get(words, 1), F.lit("")).alias("second"))
     bios = (accepted.join(given.groupBy("row_id").agg(F.collect_set("label").alias("labels")), "row_id")
             .select("row_id", "labels", F.lower("bio_or_comment").alias("text")))
-    # A spelling can only stand where its first token does. Texts stay behind until that is known.
-    near = (bios.select("row_id", "labels", F.explode(F.array_distinct(tokens(F.col("text")))).alias("token"))
-            .join(known, "token").where(F.array_contains("labels", F.col("label"))).select("row_id", "label", "node"))
+    # A spelling can only stand where its first two tokens do. Texts stay behind until that is known,
+    # and a line meets only spellings of its own skills, however many others begin with the same word.
+    near = (bios.select("row_id", "labels", F.explode(beginnings(F.col("text"))).alias("start"))
+            .select("row_id", "labels", "start.token", "start.second")
+            .join(known.select("token", "second").distinct(), ["token", "second"], "left_semi")
+            .select("row_id", "token", "second", F.explode("labels").alias("label"))
+            .join(known, ["label", "token", "second"]).select("row_id", "label", "node"))
     found = (near.join(bios.select("row_id", "text"), "row_id")
              .where(F.contains("text", F.col("node")) & F.regexp_like("text", as_whole_word(F.col("node"))))
              .select("row_id", "label").distinct().withColumn("found", F.lit(True)))

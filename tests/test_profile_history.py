@@ -125,3 +125,9 @@ def test_evidence_in_other_spellings(spark):
                                     "run_id long, row_id long, outcome string, skills array<string>")
     found = answer_checks.skills_without_evidence(accepted, settled, spark.createDataFrame(aliases, "spelling string, same_as string"))
     assert spark_rows(found) == [(1, 1, 2, ("c++",)), (1, 3, 1, ("sql",)), (2, 4, 2, ("sql",))]
+
+
+def test_beginnings_pair_each_token_with_the_next(spark):
+    found = spark.createDataFrame([("c++ c++",), ("",)], "text string").select(answer_checks.beginnings(F.col("text")).alias("b"))
+    assert [{(x.token, x.second) for x in r.b} for r in found.collect()] == [
+        {("c", ""), ("c", "+"), ("+", ""), ("+", "+"), ("+", "c")}, set()]
