@@ -209,3 +209,39 @@ def test_link_ids_come_from_the_skill_dimension(spark, odd_dir):
     for run in (21, 25):
         links = store_jobs.member_skill_bridge(spark, odd_dir, run_id=run)
         assert links.join(names, "skill_id", "left_anti").count() == 0
+
+
+def test_rebuild_equals_merging_run_after_run(spark, tmp_path):
+    """Members, ids and current personas come out as if each run had been written on its own; the store is written once."""
+    import os
+    from rosterlens.functions.timeutil import DEFAULT_NOW
+    from rosterlens.operators.enrichment import settle
+    from rosterlens.plans.store_jobs import rebuild_store_from_runs, write_run
+    from rosterlens.sources.store import STORE_SCHEMAS, create_empty_store, write_store_table
+    from tests.conftest import spark_rows
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    create_empty_store(spark, tables)
+    # Made-up members, lines and model answers; line 2 is answered in both runs, line 1 only in the later one.
+    write_store_table(spark.createDataFrame([(5, "Ann", "old", None, None, NOW1, NOW1), (6, "Zed", "z", None, None, NOW1, NOW1)],
+                                            MEMBERS), tables, "member_roster")
+    write_store_table(spark.createDataFrame([(3, 5, "Passive", 0.4, "a", 1, True, NOW1), (4, 6, "Passive", 0.4, "a", 1, True, NOW1)],
+                                            STORE_SCHEMAS["persona_history"]), tables, "persona_history")
+    spark.createDataFrame([(1, "bo", "first", None), (2, "ann", "second", None), (3, "cy", "third", None), (4, "bo", "fourth", None),
+                           (5, "ann", "fifth", None), (6, "di", "unanswered", None)],
+                          "row_id long, member_name string, bio_or_comment string, last_active_date string"
+                          ).write.parquet(os.path.join(tables, "profile_rows.parquet"))
+    answers = [(7, 3, "sql"), (7, 4, "python"), (7, 5, "sql"), (7, 2, "dance"), (9, 1, "chess"), (9, 2, "sql")]
+    spark.createDataFrame([(k, run, line, 1, 200, None, f'{{"skills": ["{skill}"], "persona": "Passive", "confidence_score": {k}}}',
+                            NOW1, 10) for k, (run, line, skill) in enumerate(answers)],
+                          "reply_id long, run_id long, row_id long, attempt int, http_status int, error_text string, "
+                          "content string, received_at timestamp, latency_ms int"
+                          ).write.parquet(os.path.join(tables, "model_replies.parquet"))
+    stored = {name: os.path.join(tables, f"{name}.parquet") for name in STORE_SCHEMAS}
+    settled = settle(spark.read.parquet(os.path.join(tables, "model_replies.parquet")))
+    for run in (7, 9):
+        stored = write_run(spark, tables, str(tmp_path / "steps"), run, DEFAULT_NOW, store_paths=stored, run_lines_only=True,
+                           settled=settled)
+    rebuild_store_from_runs(spark, tables, out_dir=out)
+    assert os.listdir(out) == ["run-9"]
+    for name, path in stored.items():
+        assert spark_rows(spark.read.parquet(os.path.join(out, "run-9", f"{name}.parquet"))) == spark_rows(spark.read.parquet(path)), name
