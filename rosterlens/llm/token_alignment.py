@@ -12,7 +12,6 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -29,9 +28,10 @@ from rosterlens.sources.tables import read_table
 SECOND_BITS = 24
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 INNER_SPACE = re.compile("[^▁]▁")
-# A worker forgets the words that it has met once they have more characters than this together.
-MOST_CHARS = 1_200_000
-ROWS_PER_STEP = 1000
+# Once the words that a worker has met have more characters than this together, it forgets those not met since the last time.
+MOST_CHARS = 500_000
+# Rows taken from a batch at once: links take several times the room of their text while they are counted.
+ROWS_PER_STEP = 250
 
 
 class Aligner:
@@ -48,7 +48,10 @@ class Aligner:
         self.second = SentencePieceProcessor(model_proto=model)
         self.second_bytes = [self.piece_bytes(k) for k in range(self.second.get_piece_size())]
         self.by_word = not any(INNER_SPACE.search(self.second.id_to_piece(k)) for k in range(len(self.second_bytes)))
+        self.second_lengths = [len(piece) for piece in self.second_bytes]
+        self.first_lengths = {number: len(entry) for number, entry in self.first.entries.items()}
         self.known: dict[str, tuple | None] = {}
+        self.older: dict[str, tuple | None] = {}
         self.known_chars = 0
 
     def piece_bytes(self, number: int) -> bytes:
@@ -60,16 +63,21 @@ class Aligner:
 
         None if the tokens of either don't give back the bytes that were ``read``.
         """
-        first_bytes, second_bytes = [self.first.entries[k] for k in first], [self.second_bytes[k] for k in second]
-        if b"".join(second_bytes) != read or b"".join(first_bytes) != read:
+        if (b"".join([self.second_bytes[k] for k in second]) != read
+                or b"".join([self.first.entries[k] for k in first]) != read):
             return None
-        first_ends = dict(zip(accumulate(map(len, first_bytes)), range(1, len(first) + 1)))
-        second_ends = dict(zip(accumulate(map(len, second_bytes)), range(1, len(second) + 1)))
-        groups, links, a, b = [], [], 0, 0
-        for end in sorted(first_ends.keys() & second_ends.keys()):
-            next_a, next_b = first_ends[end], second_ends[end]
+        first_lengths, second_lengths = self.first_lengths, self.second_lengths
+        groups, links, a, b, next_b, ahead = [], [], 0, 0, 0, 0
+        for next_a, last_a in enumerate(first, 1):
+            # By how many bytes the second side's tokens reach further than the first's.
+            ahead -= first_lengths[last_a]
+            while ahead < 0:
+                ahead += second_lengths[second[next_b]]
+                next_b += 1
+            if ahead:
+                continue
             # No token is without bytes, so only the last of each side end together.
-            last_a, last_b = first[next_a - 1], second[next_b - 1]
+            last_b = second[next_b - 1]
             links.append(last_a << SECOND_BITS | last_b)
             if next_a - a == next_b - b == 1:
                 groups.append(f"{last_a}|{last_b}")
@@ -82,22 +90,29 @@ class Aligner:
         """Align a space and each of ``parts``, and remember the results."""
         for part, second in zip(parts, self.second.encode(parts, num_threads=1)):
             self.known[part] = self.align_tokens((" " + part).encode("utf-8"), self.first.ids(" " + part), second)
-            self.known_chars += len(part)
 
     def align(self, text: str | None) -> tuple[int, int, str, list[int]]:
         """``align_tokens`` of a space and a whole text; nothing for a text without tokens."""
         parts = (WORD_GAP.split(text) if self.by_word else [text]) if text else []
-        self.learn([part for part in set(parts) if part not in self.known])
+        new = set(parts).difference(self.known)
+        self.known_chars += sum(map(len, new))
+        again = new & self.older.keys()
+        self.known.update((part, self.older[part]) for part in again)
+        self.learn(list(new - again))
         found = [self.known[part] for part in parts]
         if self.known_chars > MOST_CHARS:
-            self.known.clear()
-            self.known_chars = 0
+            self.known, self.older, self.known_chars = {}, self.known, 0
         if None in found:
             return 0, 0, "", []
         return (sum(part[0] for part in found), sum(part[1] for part in found), ";".join([part[2] for part in found]),
                 [link for part in found for link in part[3]])
 
 
+def in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``ROWS_PER_STEP`` at once."""
+    return (batch.slice(at, ROWS_PER_STEP) for batch in batches for at in range(0, batch.num_rows, ROWS_PER_STEP))
+
+
 def align_documents(docs: DataFrame, vocabulary_path: str, model_path: str, with_groups: bool = True) -> DataFrame:
     """Groups and links of every document (doc_id, text) under both tokenizers.
 
@@ -115,7 +130,7 @@ def align_documents(docs: DataFrame, vocabulary_path: str, model_path: str, with
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = kept(("aligner", vocabulary, model), lambda: Aligner(vocabulary, model))
-        for batch in (batch.slice(at, ROWS_PER_STEP) for batch in batches for at in range(0, batch.num_rows, ROWS_PER_STEP)):
+        for batch in in_steps(batches):
             rows = []
             for row, text in zip(batch.column(0), batch.column(1)):
                 n_a, n_b, groups, links = aligner.align(text.as_py())
@@ -153,7 +168,7 @@ def weigh_links(aligned: DataFrame, entries: DataFrame) -> DataFrame:
     schema = ", ".join(f"{c} {aligned.schema[c].dataType.simpleString()}" for c in columns)
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_steps(batches):
             found = batch.column("links")
             ends = np.append(0, np.cumsum(found.value_lengths().to_numpy(zero_copy_only=False)))
             at = np.searchsorted(links, found.flatten().to_numpy())

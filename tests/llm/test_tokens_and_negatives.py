@@ -8,6 +8,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -218,3 +219,18 @@ def test_negatives_of_lone_labels_and_no_rows(spark):
     repeated = spark.createDataFrame([(0, 1, [2.0])] * 2 + [(1, 1, [3.0])] + [(2, 2, [3.0])] * 2, schema)
     assert sorted(map(tuple, hard_negatives.hard_negatives(repeated, F.col("id") == 0).collect())) == [
         (0, 1, 1, 2, 6, 6), (0, 1, 2, 2, 6, 6)]
+
+
+def test_links_are_handled_in_small_steps(monkeypatch, texts, vocabulary):
+    """A worker holds the links of few rows at once, and forgetting words changes no alignment."""
+    import pyarrow as pa
+
+    batch = pa.RecordBatch.from_pydict({"row": list(range(1100))})
+    steps = list(token_alignment.in_steps(iter([batch])))
+    assert max(step.num_rows for step in steps) <= 250
+    assert [k for step in steps for k in step.column(0).to_pylist()] == list(range(1100))
+    files = [Path(path).read_bytes() for path in vocabulary]
+    expected = [token_alignment.Aligner(*files).align(text) for text in texts]
+    monkeypatch.setattr(token_alignment, "MOST_CHARS", 50)
+    forgetful = token_alignment.Aligner(*files)
+    assert [forgetful.align(text) for text in texts] == expected
