@@ -7,13 +7,15 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rosterlens.llm import (decontamination, fingerprints, language_id, line_dedup, near_duplicates, packing,
-                            pseudo_likelihood, sharding, token_counts, toxicity)
+                            pseudo_likelihood, sharding, token_counts, toxicity, words)
 from rosterlens.sources.tables import read_table
 
 RNG = random.Random(5)
@@ -81,6 +83,27 @@ def test_regions_with_many_members_lose_no_link(spark):
     assert linked or all(got[k] == k for k in range(25, 65))
 
 
+def test_shingles_of_a_batch_take_little_room(monkeypatch):
+    """A worker's memory stays near the size of the shingles themselves, whatever the rows of a batch."""
+    texts = [f"{sentence(200)} in all of them and once more" for _ in range(4000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    sets = list(words.shingle_sets(batch.column(0)))
+    values, times = np.unique(np.concatenate(sets), return_counts=True)
+    room, block = sum(shingles.nbytes for shingles in sets), 40 * words.BLOCK_BYTES
+    for work, columns, most in ((near_duplicates._often_in_batches, [batch.column(0)], 3),
+                                (near_duplicates._sets_of_batches, [pa.array(range(4000)), batch.column(0)], 1)):
+        tracemalloc.start()
+        found = sum(step.num_rows for step in work(iter([pa.RecordBatch.from_arrays(columns, ["id", "text"][-len(columns):])])))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found and peak < most * room + block
+    often = next(near_duplicates._often_in_batches(iter([batch])))
+    frequent = times >= near_duplicates.FREQUENT_IN_PART
+    assert frequent.any() and not frequent.all()
+    assert often.column(0).to_pylist() == values[frequent].view(np.int64).tolist()
+    assert often.column(1).to_pylist() == times[frequent].tolist()
+
+
 def test_contamination_equals_word_scan(spark, docs):
     item, short = sentence(20), "quite short item"
     bench = spark.createDataFrame([(7, item), (70, item), (8, short), (9, None), (10, "")], "item_id long, text string")
