@@ -234,3 +234,16 @@ def test_links_are_handled_in_small_steps(monkeypatch, texts, vocabulary):
     monkeypatch.setattr(token_alignment, "MOST_CHARS", 50)
     forgetful = token_alignment.Aligner(*files)
     assert [forgetful.align(text) for text in texts] == expected
+
+
+def test_words_of_many_texts_are_encoded_once_together(monkeypatch, texts, vocabulary):
+    """Texts aligned side by side give what each gives alone, and each different word goes to a tokenizer once."""
+    files = [Path(path).read_bytes() for path in vocabulary]
+    alone = [token_alignment.Aligner(*files).align(text) for text in texts]
+    aligner, asked = token_alignment.Aligner(*files), []
+    ids = aligner.first.ids
+    monkeypatch.setattr(aligner.first, "ids", lambda text: asked.append(text) or ids(text))
+    n_a, n_b, groups, links = aligner.align_texts([*texts, *texts])
+    together = list(zip(n_a.tolist(), n_b.tolist(), [text.decode() for text in groups], links.to_pylist()))
+    assert together == alone * 2
+    assert asked and len(asked) == len(set(asked))
