@@ -32,7 +32,7 @@ SECOND_BITS = 24
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 INNER_SPACE = re.compile("[^▁]▁")
 # Once the words that a worker knows have more characters than this together, it forgets those not met again since the last time.
-MOST_CHARS = 2_000_000
+MOST_CHARS = 1_000_000
 
 
 class Aligner:
