@@ -83,6 +83,27 @@ def test_regions_with_many_members_lose_no_link(spark):
     assert linked or all(got[k] == k for k in range(25, 65))
 
 
+def test_edited_copies_in_many_partitions_meet_few_others(spark, monkeypatch):
+    """The compared pairs grow with the copies of a text, not with their square, wherever the copies lie."""
+    base, copies = sentence(150).split(), []
+    for k in range(300):
+        edited = [*base]
+        for place in RNG.sample(range(4, 146), 9 - k % 10):
+            edited[place] = f"edit{k}x{place}"
+        copies.append(" ".join(edited))
+    compared, possible = [], near_duplicates._possible
+    monkeypatch.setattr(near_duplicates, "_possible", lambda pairs, *more: compared.append(pairs.count()) or possible(pairs, *more))
+    got = {row["id"]: row["component"] for row in near_duplicates.near_duplicate_groups(
+        spark.createDataFrame(rows_of(copies), SCHEMA).repartition(60)).collect()}
+    sets, group = [shingles(text) for text in copies], list(range(len(copies)))
+    for a, b in itertools.combinations(range(len(copies)), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert got == dict(enumerate(group))
+    assert len(set(group)) > 1 and sum(compared) < 2 * len(copies), compared
+
+
 def test_shingles_of_a_batch_take_little_room(monkeypatch):
     """A worker's memory stays near the size of the shingles themselves, whatever the rows of a batch."""
     texts = [f"{sentence(200)} in all of them and once more" for _ in range(4000)]
